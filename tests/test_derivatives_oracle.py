@@ -1,0 +1,39 @@
+"""Derivatives reports against their DuckDB statements on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tradejot.operators import duckdb_sql as q
+from tradejot.plans import derivatives as jobs
+
+from compare import assert_same_rows, duck_rows, spark_rows
+
+CASES = [
+    ("inverse_orders", jobs.inverse_orders, q.INVERSE_ORDERS, ["account_id", "symbol", "cross_seq", "side"]),
+    ("weighted_exec_price", jobs.weighted_exec_price, q.WEIGHTED_EXEC_PRICE, ["account_id", "symbol", "cross_seq", "side"]),
+    ("orders_with_price", jobs.orders_with_price, q.ORDERS_WITH_PRICE, ["account_id", "symbol", "cross_seq", "side"]),
+    ("opening_orders", jobs.opening_orders, q.OPENING_ORDERS, ["account_id", "symbol", "cross_seq", "side"]),
+    ("linear_opening_fills", jobs.linear_opening_fills, q.LINEAR_OPENING_FILLS, ["exec_id"]),
+    ("contract_union", jobs.contract_union, q.CONTRACT_UNION, ["account_id", "contract_type", "symbol", "tie", "side"]),
+    ("latest_opening_trade", jobs.latest_opening_trade, q.LATEST_OPENING_TRADE, ["account_id", "contract_type", "symbol"]),
+    ("trades_in_open_positions", jobs.trades_in_open_positions, q.TRADES_IN_OPEN_POSITIONS, ["account_id", "contract_type", "symbol", "tie", "side"]),
+    ("open_positions", jobs.open_positions, q.OPEN_POSITIONS, ["account_id", "contract_type", "entry_pos"]),
+    ("latest_position_snapshot", jobs.latest_position_snapshot, q.LATEST_POSITION_SNAPSHOT, ["account_id", "contract_type", "entry_pos"]),
+    ("open_exposure", jobs.open_exposure, q.OPEN_EXPOSURE, ["account_id", "contract_type"]),
+    ("position_per_symbol", jobs.position_per_symbol, q.POSITION_PER_SYMBOL, ["account_id", "contract_type", "symbol"]),
+    ("open_symbols", jobs.open_symbols, q.OPEN_SYMBOLS, ["account_id", "contract_type"]),
+    ("journal_entries", jobs.journal_entries, q.JOURNAL_ENTRIES, ["account_id", "contract_type", "asset"]),
+    ("derivatives_journal", jobs.derivatives_journal, q.DERIVATIVES_JOURNAL, ["account_id", "contract_type", "asset"]),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_matches_duckdb(spark, sf_dir, odd_dir, duck, duck_odd, folder, name, job, sql, keys):
+    root, con = (sf_dir, duck) if folder == "sf" else (odd_dir, duck_odd)
+    df = job(spark, root)
+    cols = keys + [c for c in df.columns if c not in keys]
+    got = spark_rows(df.select(*cols))
+    want = duck_rows(con, f"SELECT {', '.join(cols)} FROM ({sql})")
+    assert_same_rows(got, want, key_width=len(keys))
