@@ -26,12 +26,13 @@ def utc_date_of_epoch(epoch_s: Column) -> Column:
 def utc_clock_of_epoch(epoch_s: Column) -> Column:
     """Epoch seconds → UTC time of day as ``HH:mm:ss``."""
     sod = F.pmod(epoch_s, F.lit(SECONDS_PER_DAY))
-    return F.format_string(
+    clock = F.format_string(
         "%02d:%02d:%02d",
         (sod / 3600).cast(T.IntegerType()),
         ((sod % 3600) / 60).cast(T.IntegerType()),
         (sod % 60).cast(T.IntegerType()),
     )
+    return F.when(epoch_s.isNotNull(), clock)
 
 
 def utc_iso_of_epoch(epoch_s: Column) -> Column:

@@ -188,3 +188,260 @@ WHERE EXISTS (SELECT 1 FROM open_entries p
                   WHERE s.account_id = t.account_id AND s.state_key = 'BYBIT_' || t.symbol
                     AND """ + _matches(_DERIV_RECORD, "s.record") + ")"
 )
+
+
+def _plain_decimal_sql(column: str, dtype: str) -> str:
+    t = _TRIM.format(c=column)
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+        f"THEN TRY_CAST({t} AS {dtype}) END"
+    )
+
+
+_ISO_RE = r"'^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.(\d{1,9}))?Z$'"
+_ISO_TS = (
+    "CASE WHEN regexp_matches(sequence_timestamp, " + _ISO_RE + ") THEN TRY_CAST("
+    "regexp_extract(sequence_timestamp, " + _ISO_RE + ", 1) || ' ' || "
+    "regexp_extract(sequence_timestamp, " + _ISO_RE + ", 2) || '.' || "
+    "rpad(substr(regexp_extract(sequence_timestamp, " + _ISO_RE + ", 4), 1, 6), 6, '0') || '+00' "
+    "AS TIMESTAMPTZ) END"
+)
+
+# Current spot fills, typed; usable ones; and per-day orders.
+_SPOT = r"""
+cur_spot AS (
+  SELECT * FROM spot_fills
+  QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY poll_ts DESC) = 1
+),
+typed_spot AS (
+  SELECT entry_id, account_id, order_id, product_id, side, poll_ts,
+         """ + _plain_decimal_sql("price", "DECIMAL(18,8)") + r""" AS price,
+         """ + _plain_decimal_sql("size", "DECIMAL(19,8)") + r""" AS size,
+         """ + _plain_decimal_sql("commission", "DECIMAL(19,8)") + r""" AS commission,
+         """ + _ISO_TS + r""" AS fill_ts
+  FROM cur_spot
+),
+usable_spot AS (
+  SELECT *, CAST(timezone('UTC', fill_ts) AS DATE) AS trade_date FROM typed_spot
+  WHERE price IS NOT NULL AND size IS NOT NULL AND fill_ts IS NOT NULL AND side IS NOT NULL
+),
+spot_ord AS (
+  SELECT account_id, order_id, product_id, side, trade_date,
+         ROUND(CAST(SUM(price) AS DOUBLE) / COUNT(price), 5) AS price,
+         CAST(SUM(size) AS DOUBLE) AS size, CAST(SUM(commission) AS DOUBLE) AS commission,
+         MIN(fill_ts) AS first_ts
+  FROM usable_spot GROUP BY account_id, order_id, product_id, side, trade_date
+),
+latest_buy AS (
+  SELECT * FROM spot_ord WHERE side = 'BUY'
+  QUALIFY row_number() OVER (PARTITION BY account_id, product_id
+                             ORDER BY first_ts DESC, order_id DESC, trade_date DESC) = 1
+)"""
+
+_SPOT_RECORD = {
+    "order_id": "t.order_id",
+    "product_id": "t.product_id",
+    "side": "'BUY'",
+    "date": "strftime(t.trade_date, '%Y-%m-%d')",
+}
+
+CAST_FILL_AMOUNTS = "WITH" + _SPOT + r"""
+SELECT entry_id, account_id, order_id, product_id, side, price, size, commission, fill_ts
+FROM typed_spot WHERE price IS NOT NULL AND size IS NOT NULL AND fill_ts IS NOT NULL"""
+
+ISO_DATE_TIME = "WITH" + _SPOT + r"""
+SELECT entry_id, fill_ts, CAST(timezone('UTC', fill_ts) AS DATE) AS fill_date,
+       strftime(timezone('UTC', fill_ts), '%H:%M:%S') AS fill_time
+FROM typed_spot"""
+
+SPOT_ORDERS = "WITH" + _SPOT + r"""
+SELECT * FROM spot_ord"""
+
+FILTER_SPOT_SIDE = "WITH" + _SPOT + r"""
+SELECT * FROM spot_ord WHERE side = 'BUY'"""
+
+TRADED_PRODUCTS = "WITH" + _SPOT + r"""
+SELECT DISTINCT account_id, product_id FROM usable_spot WHERE side = 'BUY'"""
+
+LATEST_SPOT_ORDER = "WITH" + _SPOT + r"""
+SELECT account_id, product_id, order_id, trade_date, price, size, commission, first_ts FROM latest_buy"""
+
+ORDER_RECENCY_INDEX = "WITH" + _SPOT + r"""
+SELECT account_id, order_id, product_id, side, trade_date,
+       row_number() OVER (PARTITION BY account_id
+                          ORDER BY first_ts DESC, order_id DESC, trade_date DESC, side ASC) - 1 AS idx
+FROM spot_ord"""
+
+SPOT_ORDERS_NEWEST_FIRST = "WITH" + _SPOT + r"""
+SELECT *, row_number() OVER (ORDER BY first_ts DESC, order_id DESC, trade_date DESC, side ASC,
+                                      account_id ASC) AS place
+FROM spot_ord"""
+
+RECENT_SPOT_ORDERS = "WITH" + _SPOT + r"""
+SELECT account_id, rnk, order_id, product_id, trade_date, price, size, first_ts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY account_id
+                                    ORDER BY first_ts DESC, order_id DESC, trade_date DESC) AS INTEGER) AS rnk
+  FROM spot_ord WHERE side = 'BUY') r
+WHERE rnk <= 5"""
+
+SCAN_STATE = r"""
+SELECT account_id, state_key, record, saved_ts FROM trade_state
+QUALIFY row_number() OVER (PARTITION BY account_id, state_key ORDER BY saved_ts DESC) = 1"""
+
+SPOT_JOURNAL = "WITH" + _SPOT + "," + _STATE + r"""
+SELECT account_id, product_id AS asset, 'trade' AS name, price AS entry_price,
+       strftime(timezone('UTC', first_ts), '%Y-%m-%dT%H:%M:%S') AS entry_date, 'Long' AS side,
+       'Cryptocurrency' AS market, 'Coinbase' AS exchange
+FROM latest_buy t
+WHERE NOT EXISTS (SELECT 1 FROM cur_state s
+                  WHERE s.account_id = t.account_id AND s.state_key = 'CB_' || t.product_id
+                    AND """ + _matches(_SPOT_RECORD, "s.record") + ")"
+
+UNLOGGED_TRADES = "WITH" + _SPOT + "," + _STATE + r"""
+SELECT t.account_id, 'CB_' || t.product_id AS state_key, t.order_id, t.product_id, t.trade_date,
+       CASE WHEN s.account_id IS NULL THEN 'new' ELSE 'changed' END AS change_kind
+FROM latest_buy t
+LEFT JOIN cur_state s ON s.account_id = t.account_id AND s.state_key = 'CB_' || t.product_id
+WHERE s.account_id IS NULL OR NOT """ + _matches(_SPOT_RECORD, "s.record")
+
+UNIFIED_JOURNAL = (
+    "WITH" + _FILLS + "," + _INVERSE + "," + _OPENING + "," + _SNAPSHOT + "," + _SPOT + r"""
+SELECT account_id, 'Bybit' AS exchange, symbol AS asset, 'trade' AS name, ROUND(exec_price, 5) AS entry_price,
+       """ + iso_of_epoch_sql("entry_time") + r""" AS entry_date,
+       CASE WHEN side = 'Buy' THEN 'Long' ELSE 'Short' END AS side, 'Cryptocurrency' AS market
+FROM latest_opening t
+WHERE EXISTS (SELECT 1 FROM open_entries p
+              WHERE p.account_id = t.account_id AND p.contract_type = t.contract_type AND p.symbol = t.symbol)
+UNION ALL
+SELECT account_id, 'Coinbase', product_id, 'trade', price,
+       strftime(timezone('UTC', first_ts), '%Y-%m-%dT%H:%M:%S'), 'Long', 'Cryptocurrency'
+FROM latest_buy"""
+)
+
+MIGRATE_STATE_KEYS = r"""
+SELECT account_id, state_key, record, saved_ts FROM (
+  SELECT DISTINCT s.account_id,
+         CASE WHEN i.symbol IS NOT NULL THEN 'CB_' || s.state_key ELSE s.state_key END AS state_key,
+         s.record, s.saved_ts, i.symbol IS NOT NULL AS legacy
+  FROM trade_state s
+  LEFT JOIN (SELECT DISTINCT symbol FROM instruments WHERE contract_type = 'spot') i ON i.symbol = s.state_key
+) t
+QUALIFY row_number() OVER (PARTITION BY account_id, state_key ORDER BY saved_ts DESC, legacy ASC) = 1"""
+
+_PNL = r"""
+cur_pnl AS (
+  SELECT * FROM closed_pnl_records
+  QUALIFY row_number() OVER (PARTITION BY pnl_id ORDER BY poll_ts DESC) = 1
+)"""
+
+REALIZED_PNL_DAILY = "WITH" + _PNL + r"""
+SELECT account_id, contract_type, symbol, CAST(make_timestamp(created_at * 1000000) AS DATE) AS utc_day,
+       SUM(closed_pnl) AS pnl, COUNT(*) AS records
+FROM cur_pnl GROUP BY ALL"""
+
+CLOSED_TRADE_JOURNAL = "WITH" + _PNL + r"""
+SELECT pnl_id, account_id, symbol AS asset, 'exit' AS name, ROUND(avg_exit_price, 5) AS exit_price,
+       """ + iso_of_epoch_sql("created_at") + r""" AS exit_date,
+       CASE WHEN side = 'Sell' THEN 'Long' ELSE 'Short' END AS side, closed_pnl AS pnl,
+       'Cryptocurrency' AS market, 'Bybit' AS exchange
+FROM cur_pnl"""
+
+PNL_UNION = "WITH" + _PNL + r"""
+SELECT pnl_id, account_id, symbol, closed_pnl, created_at,
+       map_extract(extra, 'user_id')[1] AS user_id, map_extract(extra, 'exec_type')[1] AS exec_type,
+       map_extract(extra, 'trade_time')[1] AS trade_time, map_extract(extra, 'note')[1] AS note
+FROM cur_pnl"""
+
+PNL_FOR_OPEN_POSITIONS = "WITH" + _PNL + "," + _SNAPSHOT + r"""
+SELECT pnl_id, account_id, contract_type, symbol, closed_pnl, created_at FROM cur_pnl c
+WHERE EXISTS (SELECT 1 FROM open_entries p WHERE p.account_id = c.account_id
+              AND p.contract_type = c.contract_type AND p.symbol = c.symbol)"""
+
+_UTC_DAY = "CAST(make_timestamp(CAST(fill_time AS BIGINT) * 1000000) AS DATE)"
+
+ACCOUNT_ACTIVITY = "WITH" + _FILLS + r"""
+SELECT account_id, COUNT(*) AS fills, COUNT(DISTINCT CASE WHEN order_id <> '' THEN order_id END) AS order_count,
+       COUNT(DISTINCT symbol) AS symbols, MIN(fill_time) AS first_fill_time, MAX(fill_time) AS last_fill_time
+FROM fills WHERE exec_type = 'Trade' GROUP BY account_id"""
+
+ACCOUNT_DAILY_FEES = "WITH" + _FILLS + r"""
+SELECT account_id, contract_type, """ + _UTC_DAY + r""" AS utc_day,
+       CAST(SUM(exec_fee) AS DOUBLE) AS fees, CAST(SUM(exec_value) AS DOUBLE) AS volume, COUNT(*) AS fills
+FROM fills WHERE exec_type = 'Trade' GROUP BY ALL"""
+
+FUNDING_PAYMENTS = "WITH" + _FILLS + r"""
+SELECT account_id, contract_type, symbol, """ + _UTC_DAY + r""" AS utc_day,
+       CAST(SUM(exec_fee) AS DOUBLE) AS funding, COUNT(*) AS settlements
+FROM fills WHERE exec_type = 'Funding' GROUP BY ALL"""
+
+FILTER_EXEC_TYPE = "WITH" + _FILLS + r"""
+SELECT exec_id, account_id, symbol, exec_type, fill_time FROM fills
+WHERE contract_type = 'inverse' AND exec_type = 'Trade'"""
+
+SELECT_SYMBOLS = r"""
+SELECT exec_id, account_id, contract_type, symbol, exec_type FROM perp_executions
+WHERE symbol IN ('BTCUSD', 'ETHUSDT')
+QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY poll_ts DESC) = 1"""
+
+NORMALIZE_CONTRACTS = "WITH" + _FILLS + r"""
+SELECT exec_id, account_id, contract_type, symbol, fill_time, to_timestamp(fill_time) AS fill_ts FROM fills"""
+
+EPOCH_DATE_TIME = "WITH" + _FILLS + r"""
+SELECT exec_id, """ + _UTC_DAY + r""" AS exec_date_utc,
+       strftime(make_timestamp(CAST(fill_time AS BIGINT) * 1000000), '%H:%M:%S') AS exec_time_utc
+FROM fills"""
+
+EXECUTIONS_NEWEST_FIRST = "WITH" + _FILLS + r"""
+SELECT exec_id, account_id, symbol, fill_time,
+       row_number() OVER (ORDER BY fill_time DESC NULLS LAST, exec_id DESC) AS place
+FROM fills"""
+
+DEDUPE_POLLED_EXECUTIONS = r"""
+SELECT exec_id, arg_max(account_id, poll_ts) AS account_id, arg_max(contract_type, poll_ts) AS contract_type,
+       arg_max(symbol, poll_ts) AS symbol, MIN(poll_ts) AS first_poll_ts, MAX(poll_ts) AS last_poll_ts,
+       COUNT(*) AS landings
+FROM perp_executions GROUP BY exec_id"""
+
+LATE_FILLS = "WITH" + _FILLS + r"""
+SELECT f.exec_id, f.account_id, f.symbol, f.fill_time, m.first_poll_ts,
+       CAST(epoch(m.first_poll_ts) AS BIGINT) - f.fill_time AS delay_s
+FROM fills f JOIN (SELECT exec_id, MIN(poll_ts) AS first_poll_ts FROM perp_executions GROUP BY exec_id) m
+  USING (exec_id)
+WHERE f.fill_time IS NOT NULL AND epoch(m.first_poll_ts) - f.fill_time > 600"""
+
+COERCE_NUMERIC = r"""
+SELECT DISTINCT account_id, contract_type, poll_ts, entry_pos,
+       """ + parse_number_sql("position_value") + r""" AS position_value,
+       """ + parse_number_sql("entry_price") + r""" AS entry_price,
+       """ + parse_number_sql("leverage") + r""" AS leverage,
+       position_value AS position_value_raw
+FROM position_snapshots"""
+
+POSITION_CHANGES = r"""
+WITH per_poll AS (
+  SELECT account_id, contract_type, symbol, poll_ts,
+         bool_or(coalesce(""" + parse_number_sql("position_value") + r""" > 0, false)) AS is_open
+  FROM position_snapshots GROUP BY ALL
+), seq AS (
+  SELECT *, lag(is_open) OVER (PARTITION BY account_id, contract_type, symbol ORDER BY poll_ts) AS prev
+  FROM per_poll
+)
+SELECT account_id, contract_type, symbol, poll_ts,
+       CASE WHEN is_open AND NOT coalesce(prev, false) THEN 'opened' ELSE 'closed' END AS event
+FROM seq WHERE (is_open AND NOT coalesce(prev, false)) OR (NOT is_open AND coalesce(prev, false))"""
+
+UNKNOWN_INSTRUMENTS = r"""
+WITH seen AS (
+  SELECT 'executions' AS source, contract_type, symbol, COUNT(*) AS row_count FROM (
+    SELECT * FROM perp_executions
+    QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY poll_ts DESC) = 1) GROUP BY ALL
+  UNION ALL
+  SELECT 'positions', contract_type, symbol, COUNT(*) FROM (SELECT DISTINCT * FROM position_snapshots) GROUP BY ALL
+  UNION ALL
+  SELECT 'spot_fills', 'spot', product_id, COUNT(*) FROM (
+    SELECT * FROM spot_fills
+    QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY poll_ts DESC) = 1) GROUP BY ALL
+)
+SELECT * FROM seen s WHERE NOT EXISTS (
+  SELECT 1 FROM instruments i WHERE i.contract_type = s.contract_type AND i.symbol = s.symbol
+    AND i.status = 'Trading')"""
