@@ -1 +1,132 @@
-"""Streaming jobs (filled in below)."""
+"""Streaming jobs over the stored tables read as file streams.
+
+Each job starts a Structured Streaming query with a checkpoint under its
+folder, runs it to the end of the available input (``availableNow``; in
+production the same query runs with a five-minute processing-time trigger),
+and returns the job's current output as a DataFrame. Calling a job again
+with the same folder restarts from the checkpoint: input already processed
+is not processed again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tradejot.operators import positions as ps
+from tradejot.plans.journal_batch import journal_table
+from tradejot.session import run_folder
+from tradejot.sources.tables import read_table
+from tradejot.streaming.common import run_until_caught_up, stream_table
+from tradejot.streaming.emit_on_change import emit_on_change
+from tradejot.streaming.ingest import executions_ingester, read_batches, unique_pages
+from tradejot.streaming.journal import JournalStream
+from tradejot.streaming.positions import current_snapshot_table, snapshot_merger
+from tradejot.streaming.spot_orders import LOG, current_orders, order_versions
+
+FIVE_MINUTES = "5 minutes"
+
+
+def _trigger(writer, continuous: bool):
+    return writer.trigger(processingTime=FIVE_MINUTES) if continuous else writer.trigger(availableNow=True)
+
+
+def stream_emit_on_change(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Emitted trade versions of every key, from trade_state read as a stream."""
+    base = folder or run_folder(spark, "emit-on-change")
+    versions = stream_table(spark, root, "trade_state", max_files_per_trigger)
+    q = _trigger(
+        emit_on_change(versions)
+        .writeStream.format("parquet")
+        .option("path", f"{base}/emitted")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .outputMode("append"),
+        False,
+    ).start()
+    run_until_caught_up(q)
+    schema = emit_on_change(versions).schema
+    return spark.read.schema(schema).parquet(f"{base}/emitted")
+
+
+def stream_open_positions(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Open positions of every account's newest positions poll, kept current by a stream."""
+    base = folder or run_folder(spark, "open-positions")
+    table = current_snapshot_table(spark, f"{base}/current")
+    rows = stream_table(spark, root, "position_snapshots", max_files_per_trigger)
+    q = _trigger(
+        rows.writeStream.foreachBatch(snapshot_merger(table)).option(
+            "checkpointLocation", f"{base}/checkpoint"
+        ),
+        False,
+    ).start()
+    run_until_caught_up(q)
+    return ps.open_positions(table.current())
+
+
+def stream_spot_orders(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The spot order rollup maintained from spot fills read as a stream."""
+    base = folder or run_folder(spark, "spot-orders")
+    fills = stream_table(spark, root, "spot_fills", max_files_per_trigger)
+    q = _trigger(
+        order_versions(fills)
+        .writeStream.format("parquet")
+        .option("path", f"{base}/order_log")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .outputMode("append"),
+        False,
+    ).start()
+    run_until_caught_up(q)
+    return current_orders(spark.read.schema(LOG).parquet(f"{base}/order_log"))
+
+
+FILLS_COLUMNS = [
+    "response_id", "rec_pos", "account_id", "contract_type", "symbol", "side", "exec_type",
+    "exec_price", "exec_qty", "closed_size", "fill_time",
+]
+
+
+def stream_executions_ingest(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Typed fills table fed by landed execution pages, each page once."""
+    from tradejot.sources import landed as ld
+
+    base = folder or run_folder(spark, "executions-ingest")
+    pages = unique_pages(stream_table(spark, root, "landed_responses", max_files_per_trigger), ["executions"])
+    q = _trigger(
+        pages.writeStream.foreachBatch(executions_ingester(f"{base}/fills", f"{base}/quarantine")).option(
+            "checkpointLocation", f"{base}/checkpoint"
+        ),
+        False,
+    ).start()
+    run_until_caught_up(q)
+    empty = ld.scan_executions(read_table(spark, root, "landed_responses").limit(0))
+    schema = T.StructType(list(empty.schema.fields) + [T.StructField("batch_id", T.LongType())])
+    try:
+        fills = read_batches(spark, f"{base}/fills", schema)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        fills = empty
+    return fills.select(*FILLS_COLUMNS)
+
+
+def stream_journal(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The journal kept current from landed polls of all feeds; each entry once."""
+    base = folder or run_folder(spark, "journal-stream")
+    job = JournalStream(spark, base, read_table(spark, root, "trade_state"))
+    pages = unique_pages(stream_table(spark, root, "landed_responses", max_files_per_trigger))
+    q = _trigger(
+        pages.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{base}/checkpoint"),
+        False,
+    ).start()
+    run_until_caught_up(q)
+    return journal_table(job.journal())
