@@ -445,3 +445,45 @@ WITH seen AS (
 SELECT * FROM seen s WHERE NOT EXISTS (
   SELECT 1 FROM instruments i WHERE i.contract_type = s.contract_type AND i.symbol = s.symbol
     AND i.status = 'Trading')"""
+
+# Brute force: every poll recomputes the latest BUY order of each key from the
+# fill versions landed by then (polls x fills rows; fine for a check).
+JOURNAL_REPLAY = r"""
+WITH vrows AS (
+  SELECT * FROM spot_fills
+  QUALIFY row_number() OVER (PARTITION BY entry_id, poll_ts ORDER BY poll_ts) = 1
+),
+polls AS (SELECT DISTINCT poll_ts AS p FROM spot_fills),
+as_of AS (
+  SELECT polls.p, vrows.* FROM polls JOIN vrows ON vrows.poll_ts <= polls.p
+  QUALIFY row_number() OVER (PARTITION BY polls.p, vrows.entry_id ORDER BY vrows.poll_ts DESC) = 1
+),
+typed AS (
+  SELECT p, account_id, product_id, order_id, side,
+         """ + _plain_decimal_sql("price", "DECIMAL(18,8)") + r""" AS price,
+         """ + _plain_decimal_sql("size", "DECIMAL(19,8)") + r""" AS size,
+         """ + _ISO_TS + r""" AS fill_ts
+  FROM as_of
+),
+ord AS (
+  SELECT p, account_id, product_id, order_id, CAST(timezone('UTC', fill_ts) AS DATE) AS trade_date,
+         ROUND(CAST(SUM(price) AS DOUBLE) / COUNT(*), 5) AS price, CAST(SUM(size) AS DOUBLE) AS size,
+         MIN(fill_ts) AS first_ts
+  FROM typed
+  WHERE price IS NOT NULL AND size IS NOT NULL AND fill_ts IS NOT NULL AND side = 'BUY'
+  GROUP BY p, account_id, product_id, order_id, CAST(timezone('UTC', fill_ts) AS DATE)
+),
+latest AS (
+  SELECT * FROM ord
+  QUALIFY row_number() OVER (PARTITION BY p, account_id, product_id
+                             ORDER BY first_ts DESC, order_id DESC, trade_date DESC) = 1
+),
+seq AS (
+  SELECT *, lag(order_id) OVER w AS p_order, lag(trade_date) OVER w AS p_date,
+         lag(price) OVER w AS p_price, lag(size) OVER w AS p_size,
+         row_number() OVER w AS n
+  FROM latest WINDOW w AS (PARTITION BY account_id, product_id ORDER BY p)
+)
+SELECT account_id, product_id, p AS poll_ts, order_id, trade_date, price, size FROM seq
+WHERE n = 1 OR p_order IS DISTINCT FROM order_id OR p_date IS DISTINCT FROM trade_date
+   OR p_price IS DISTINCT FROM price OR p_size IS DISTINCT FROM size"""
