@@ -74,3 +74,38 @@ def position_in_order(
     return joined.withColumn(
         out_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     ).drop("_mid", "_task", "_pos", "_offset", "_first")
+
+
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the key's rows up to this one.
+
+    ``order`` must be a total order within a key. Rows are range-partitioned
+    on (keys, order), so a hot key is cut into many tasks; each task sums its
+    own slice and adds the totals of the slices before it (one small row per
+    task and key).
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ranged = (
+        df.repartitionByRange(n, *sort_cols)
+        .withColumn("_task", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    upto = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_local", F.sum(value).over(upto))
+    totals = ranged.groupBy("_task", *keys).agg(F.sum(value).alias("_slice"))
+    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.sum("_slice").over(before)).select("_task", *keys, "_offset")
+    joined = local.join(offsets, ["_task", *keys])
+    total = F.coalesce(F.col("_offset"), F.lit(0).cast(joined.schema["_local"].dataType)) + F.col("_local")
+    return joined.withColumn(out_col, total).drop("_task", "_local", "_offset")

@@ -12,6 +12,7 @@ from tradejot.operators import fills as fl
 from tradejot.operators import journal as jr
 from tradejot.operators import orders as od
 from tradejot.operators import positions as ps
+from tradejot.operators import round_trips as rt
 from tradejot.session import run_folder
 from tradejot.sources.tables import read_table
 
@@ -124,3 +125,7 @@ def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
     return ps.position_changes(_snaps(spark, root))
+
+
+def round_trip_trades(spark: SparkSession, root: str) -> DataFrame:
+    return rt.round_trip_trades(_execs(spark, root))
