@@ -487,3 +487,157 @@ seq AS (
 SELECT account_id, product_id, p AS poll_ts, order_id, trade_date, price, size FROM seq
 WHERE n = 1 OR p_order IS DISTINCT FROM order_id OR p_date IS DISTINCT FROM trade_date
    OR p_price IS DISTINCT FROM price OR p_size IS DISTINCT FROM size"""
+
+_PAGES = r"""
+pages AS (
+  SELECT * FROM landed_responses
+  QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY poll_ts) = 1
+),
+checked AS (
+  SELECT *,
+    CASE feed WHEN 'positions' THEN '$.result'
+              WHEN 'closed_pnl' THEN '$.result.data'
+              WHEN 'spot_fills' THEN '$.fills'
+              WHEN 'executions' THEN CASE contract_type WHEN 'inverse' THEN '$.result.trade_list'
+                                                        WHEN 'usdt_perp' THEN '$.result.data' END
+    END AS list_path
+  FROM pages
+),
+reasons AS (
+  SELECT *, CASE
+    WHEN http_status <> 200 THEN 'http_status'
+    WHEN NOT coalesce(json_valid(body), false) THEN 'bad_json'
+    WHEN coalesce(json_type(body, '$.ret_code'), 'NULL') <> 'NULL'
+         AND TRY_CAST(json_extract_string(body, '$.ret_code') AS DOUBLE) IS DISTINCT FROM 0 THEN 'error_code'
+    WHEN list_path IS NULL THEN 'bad_shape'
+    WHEN coalesce(json_type(body, list_path), 'MISSING') = 'ARRAY' THEN NULL
+    WHEN feed = 'executions' AND json_type(body, list_path) = 'NULL' THEN NULL
+    ELSE 'bad_shape' END AS reason
+  FROM checked
+)"""
+
+VALIDATE_LANDED_RESPONSES = "WITH" + _PAGES + r"""
+SELECT response_id, account_id, feed, poll_ts, reason FROM reasons WHERE reason IS NOT NULL"""
+
+SCAN_POSITIONS = "WITH" + _PAGES + r""",
+elems AS (
+  SELECT response_id, account_id, contract_type, poll_ts, body,
+         unnest(range(CAST(json_array_length(body, '$.result') AS BIGINT))) AS i
+  FROM reasons WHERE reason IS NULL AND feed = 'positions'
+),
+recs AS (
+  SELECT *, json_extract(body, '$.result[' || i || '].data') AS d FROM elems
+)
+SELECT response_id, account_id, contract_type, poll_ts, CAST(i AS INTEGER) AS entry_pos,
+       json_extract_string(d, '$.symbol') AS symbol, json_extract_string(d, '$.side') AS side,
+       """ + parse_number_sql("json_extract_string(d, '$.size')") + r""" AS size,
+       """ + parse_number_sql("json_extract_string(d, '$.position_value')") + r""" AS position_value
+FROM recs"""
+
+SCAN_SPOT_FILLS = "WITH" + _PAGES + r""",
+elems AS (
+  SELECT response_id, account_id, poll_ts, body,
+         unnest(range(CAST(json_array_length(body, '$.fills') AS BIGINT))) AS i
+  FROM reasons WHERE reason IS NULL AND feed = 'spot_fills'
+),
+recs AS (SELECT *, json_extract(body, '$.fills[' || i || ']') AS f FROM elems)
+SELECT response_id, account_id, poll_ts, CAST(i AS INTEGER) AS rec_pos,
+       json_extract_string(f, '$.entry_id') AS entry_id, json_extract_string(f, '$.trade_id') AS trade_id,
+       json_extract_string(f, '$.order_id') AS order_id, json_extract_string(f, '$.product_id') AS product_id,
+       json_extract_string(f, '$.side') AS side, json_extract_string(f, '$.price') AS price,
+       json_extract_string(f, '$.size') AS size, json_extract_string(f, '$.commission') AS commission,
+       json_extract_string(f, '$.sequence_timestamp') AS sequence_timestamp,
+       json_extract_string(f, '$.liquidity_indicator') AS liquidity_indicator,
+       TRY_CAST(json_extract_string(f, '$.size_in_quote') AS BOOLEAN) AS size_in_quote,
+       json_extract_string(f, '$.user_id') AS user_id
+FROM recs"""
+
+
+def _decode_sql(prop: str, kind: str) -> str:
+    """Decode one journal page property by its type tag (DuckDB JSON functions)."""
+    p = f"json_extract(props, '$.\"{prop}\"')"
+    t = f"json_extract_string({p}, '$.type')"
+    if kind == "array":
+        return f"CASE WHEN {t} = 'multi_select' THEN json_extract_string({p}, '$.multi_select[*].name') END"
+    if kind == "bool":
+        return (
+            f"CASE WHEN {t} = 'checkbox' THEN CAST(json_extract({p}, '$.checkbox') AS BOOLEAN) "
+            f"WHEN {t} = 'formula' AND json_extract_string({p}, '$.formula.type') = 'boolean' "
+            f"THEN CAST(json_extract({p}, '$.formula.boolean') AS BOOLEAN) END"
+        )
+    if kind == "double":
+        return (
+            f"CASE WHEN {t} = 'number' THEN CAST(json_extract({p}, '$.number') AS DOUBLE) "
+            f"WHEN {t} = 'formula' AND json_extract_string({p}, '$.formula.type') = 'number' "
+            f"THEN CAST(json_extract({p}, '$.formula.number') AS DOUBLE) "
+            f"WHEN {t} = 'string' THEN TRY_CAST(json_extract_string({p}, '$.string') AS DOUBLE) END"
+        )
+    return (
+        f"CASE {t} "
+        f"WHEN 'title' THEN CASE WHEN json_array_length({p}, '$.title') = 0 THEN 'error' "
+        f"ELSE json_extract_string({p}, '$.title[0].text.content') END "
+        f"WHEN 'select' THEN json_extract_string({p}, '$.select.name') "
+        f"WHEN 'date' THEN json_extract_string({p}, '$.date.start') "
+        f"WHEN 'string' THEN json_extract_string({p}, '$.string') "
+        f"WHEN 'formula' THEN CASE json_extract_string({p}, '$.formula.type') "
+        f"  WHEN 'date' THEN json_extract_string({p}, '$.formula.date.start') "
+        f"  WHEN 'string' THEN json_extract_string({p}, '$.formula.string') END "
+        f"ELSE CASE WHEN {t} IS NOT NULL AND {t} NOT IN ('number', 'multi_select', 'checkbox') "
+        f"THEN 'unsupported' END END"
+    )
+
+
+_JOURNAL_PROPS = [
+    ("name", "Name", "str"), ("asset", "Asset", "str"), ("entry_price", "Entry Price", "double"),
+    ("entry_date", "Entry Date", "str"), ("side", "Side", "str"), ("market", "Market", "str"),
+    ("exchange", "Exchange", "str"), ("tags", "Tags", "array"), ("closed", "Closed", "bool"),
+    ("r_multiple", "R Multiple", "double"), ("exit_day", "Exit Day", "str"), ("notes", "Notes", "str"),
+]
+
+_CUR_PAGES = r"""
+cur_pages AS (
+  SELECT * FROM journal_pages
+  QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY last_edited_time DESC) = 1
+),
+live_pages AS (
+  SELECT page_id, account_id, json_extract(page_json, '$.properties') AS props
+  FROM cur_pages WHERE NOT archived
+),
+decoded AS (
+  SELECT page_id, account_id, """ + ",\n         ".join(
+    f"{_decode_sql(prop, kind)} AS {col}" for col, prop, kind in _JOURNAL_PROPS
+) + r"""
+  FROM live_pages
+)"""
+
+DECODE_JOURNAL = "WITH" + _CUR_PAGES + r"""
+SELECT * FROM decoded"""
+
+DUPLICATE_JOURNAL_PAGES = "WITH" + _CUR_PAGES + r"""
+SELECT account_id, asset, entry_date, side, lower(""" + _TRIM.format(c="exchange") + r""") AS exchange,
+       COUNT(*) AS pages, list_sort(list(page_id)) AS page_ids
+FROM decoded WHERE asset IS NOT NULL AND entry_date IS NOT NULL
+GROUP BY ALL HAVING COUNT(*) > 1"""
+
+AUDIT_PROPERTY_TYPES = "WITH" + _CUR_PAGES + r""",
+props AS (
+  SELECT page_id, unnest(json_keys(props)) AS prop_name, props FROM live_pages
+)
+SELECT prop_name, json_extract_string(props, '$."' || prop_name || '".type') AS prop_type,
+       COUNT(DISTINCT page_id) AS pages
+FROM props
+WHERE coalesce(json_extract_string(props, '$."' || prop_name || '".type'), '') NOT IN
+      ('date', 'number', 'multi_select', 'select', 'string', 'formula', 'title', 'checkbox')
+GROUP BY ALL"""
+
+JOURNAL_RECONCILIATION = (
+    "WITH" + _FILLS + "," + _INVERSE + "," + _OPENING + "," + _SNAPSHOT + "," + _SPOT + ","
+    + _CUR_PAGES.lstrip("\n") + r""",
+expected AS (""" + UNIFIED_JOURNAL.split("\nSELECT", 1)[1].join(["SELECT", ""]) + r""")
+SELECT e.account_id, e.exchange, e.asset, e.entry_date,
+       CASE WHEN EXISTS (SELECT 1 FROM decoded d WHERE d.account_id = e.account_id AND d.asset = e.asset
+                         AND d.entry_date = e.entry_date
+                         AND lower(""" + _TRIM.format(c="d.exchange") + r""") = lower(""" + _TRIM.format(c="e.exchange") + r"""))
+            THEN 'logged' ELSE 'missing' END AS status
+FROM expected e"""
+)
