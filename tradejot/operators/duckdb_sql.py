@@ -641,3 +641,25 @@ SELECT e.account_id, e.exchange, e.asset, e.entry_date,
             THEN 'logged' ELSE 'missing' END AS status
 FROM expected e"""
 )
+
+# Landed execution pages as typed fills (the ``extra`` map of unknown keys is
+# left out: DuckDB re-prints numbers).
+SCAN_EXECUTIONS_TYPED = "WITH" + _PAGES + r""",
+elems AS (
+  SELECT response_id, account_id, contract_type, poll_ts, page, body, list_path,
+         unnest(range(CAST(coalesce(json_array_length(body, list_path), 0) AS BIGINT))) AS i
+  FROM reasons WHERE reason IS NULL AND feed = 'executions' AND json_type(body, list_path) = 'ARRAY'
+),
+recs AS (SELECT *, json_extract(body, list_path || '[' || i || ']') AS r FROM elems)
+SELECT response_id, account_id, contract_type, poll_ts, page, CAST(i AS INTEGER) AS rec_pos,
+       json_extract_string(r, '$.order_id') AS order_id, json_extract_string(r, '$.symbol') AS symbol,
+       json_extract_string(r, '$.side') AS side, json_extract_string(r, '$.exec_type') AS exec_type,
+       TRY_CAST(json_extract_string(r, '$.exec_price') AS DECIMAL(18,8)) AS exec_price,
+       TRY_CAST(json_extract_string(r, '$.exec_qty') AS DECIMAL(19,8)) AS exec_qty,
+       TRY_CAST(json_extract_string(r, '$.exec_value') AS DECIMAL(19,8)) AS exec_value,
+       TRY_CAST(json_extract_string(r, '$.exec_fee') AS DECIMAL(19,8)) AS exec_fee,
+       TRY_CAST(json_extract_string(r, '$.closed_size') AS DECIMAL(19,8)) AS closed_size,
+       TRY_CAST(json_extract_string(r, '$.cross_seq') AS BIGINT) AS cross_seq,
+       TRY_CAST(json_extract_string(r, CASE contract_type WHEN 'inverse' THEN '$.exec_time'
+                                                  ELSE '$.trade_time' END) AS BIGINT) AS fill_time
+FROM recs"""
