@@ -83,7 +83,8 @@ def unknown_instruments(
         F.count(F.lit(1)).alias("row_count")
     ).withColumn("source", F.lit("executions"))
     pos = (
-        snapshots.dropDuplicates(["account_id", "contract_type", "entry_pos", "poll_ts"])
+        snapshots.select("account_id", "contract_type", "entry_pos", "poll_ts", "symbol")
+        .distinct()
         .groupBy("contract_type", "symbol")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .withColumn("source", F.lit("positions"))

@@ -29,9 +29,8 @@ ORDER_KEY = ["account_id", "symbol", "cross_seq", "side"]
 TRADE_KEY = ["account_id", "contract_type", "symbol"]
 
 
-def inverse_trade_fills(fills: DataFrame) -> DataFrame:
-    """Inverse ``Trade`` fills that can belong to an order."""
-    return fills.filter(
+def inverse_trade_fills_condition() -> F.Column:
+    return (
         (F.col("contract_type") == "inverse")
         & (F.col("exec_type") == "Trade")
         & F.col("side").isNotNull()
@@ -39,6 +38,11 @@ def inverse_trade_fills(fills: DataFrame) -> DataFrame:
     )
 
 
+def inverse_trade_fills(fills: DataFrame) -> DataFrame:
+    """Inverse ``Trade`` fills that can belong to an order."""
+    return fills.filter(inverse_trade_fills_condition())
+
+
 def order_rollup(fills: DataFrame) -> DataFrame:
     """One row per inverse order: exact decimal sums, times and weighted price parts."""
     return inverse_trade_fills(fills).groupBy(*ORDER_KEY).agg(
@@ -119,28 +123,36 @@ def linear_opening_fills(executions: DataFrame) -> DataFrame:
 
 
 def opening_trades_of(fills: DataFrame) -> DataFrame:
-    """Opening trades of both contract types in one shape."""
-    inverse = opening_orders_of(fills).select(
-        "account_id",
-        F.lit("inverse").alias("contract_type"),
-        "symbol",
-        "side",
-        round_half_up(F.col("_price"), 5).alias("exec_price"),
-        F.col("exec_time").alias("entry_time"),
-        F.col("last_time").alias("rank_time"),
-        F.col("cross_seq").alias("tie"),
+    """Opening trades of both contract types in one shape, from one aggregation.
+
+    Inverse Trade fills group into orders by cross_seq; each usdt_perp opening
+    fill is a group of its own (keyed by exec_id). Doing both in one
+    aggregation reads and de-duplicates the fills once for both types.
+    """
+    ct = F.col("contract_type")
+    inverse = inverse_trade_fills_condition()
+    linear = (ct == "usdt_perp") & (F.col("exec_type") == "Trade") & (F.col("closed_size") == 0)
+    tie = F.when(ct == "inverse", F.col("cross_seq")).otherwise(F.col("exec_id"))
+    groups = (
+        fills.filter(inverse | linear)
+        .withColumn("tie", tie)
+        .groupBy("account_id", "contract_type", "symbol", "tie", "side")
+        .agg(
+            F.sum("closed_size").alias("_closed"),
+            F.sum(F.col("exec_price") * F.col("exec_value")).alias("_pv"),
+            F.sum("exec_value").alias("_value"),
+            F.max("exec_price").alias("_own"),
+            F.min("fill_time").alias("entry_time"),
+            F.max("fill_time").alias("rank_time"),
+        )
+        .filter((ct != "inverse") | (F.col("_closed") == 0))
     )
-    linear = linear_opening_fills_of(fills).select(
-        "account_id",
-        "contract_type",
-        "symbol",
-        "side",
-        round_half_up(F.col("exec_price"), 5).alias("exec_price"),
-        F.col("fill_time").alias("entry_time"),
-        F.col("fill_time").alias("rank_time"),
-        F.col("exec_id").alias("tie"),
+    price = F.when(ct == "inverse", ratio(F.col("_pv"), F.col("_value"))).otherwise(F.col("_own"))
+    return groups.select(
+        "account_id", "contract_type", "symbol", "side",
+        round_half_up(price, 5).alias("exec_price"),
+        "entry_time", "rank_time", "tie",
     )
-    return inverse.unionByName(linear)
 
 
 def contract_union(executions: DataFrame) -> DataFrame:

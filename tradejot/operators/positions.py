@@ -25,12 +25,20 @@ SNAPSHOT_KEY = ["account_id", "contract_type"]
 ENTRY_KEY = ["account_id", "contract_type", "poll_ts", "entry_pos"]
 
 
+SNAPSHOT_COLUMNS = ["account_id", "contract_type", "poll_ts", "entry_pos", "symbol", "side", "position_value"]
+
+
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of each (account_id, contract_type)'s newest poll, copies once, parsed."""
+    """Rows of each (account_id, contract_type)'s newest poll, copies once, parsed.
+
+    Rows equal in (account_id, contract_type, entry_pos, poll_ts) are copies,
+    so a ``distinct`` over the needed columns removes them with a hash
+    aggregate (and reads only those columns).
+    """
     newest = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.max("poll_ts").alias("poll_ts"))
-    rows = snapshots.join(newest, [*SNAPSHOT_KEY, "poll_ts"], "left_semi")
+    rows = snapshots.select(*SNAPSHOT_COLUMNS).join(newest, [*SNAPSHOT_KEY, "poll_ts"], "left_semi")
     return (
-        rows.dropDuplicates(ENTRY_KEY)
+        rows.distinct()
         .withColumn("position_value_raw", F.col("position_value"))
         .withColumn("position_value", parse_number(F.col("position_value_raw")))
         .withColumn("is_open", F.coalesce(F.col("position_value") > 0, F.lit(False)))
@@ -88,7 +96,7 @@ def open_exposure(snapshots: DataFrame) -> DataFrame:
 
 def coerce_numeric(snapshots: DataFrame) -> DataFrame:
     """Text number columns parsed as DOUBLE, the raw value text kept."""
-    return snapshots.dropDuplicates(ENTRY_KEY).select(
+    return snapshots.select(*ENTRY_KEY, "position_value", "entry_price", "leverage").distinct().select(
         "account_id",
         "contract_type",
         "poll_ts",
@@ -108,9 +116,9 @@ def position_changes(snapshots: DataFrame) -> DataFrame:
     not with accounts or fills.
     """
     key = ["account_id", "contract_type", "symbol"]
+    # Copies cannot change a maximum, so no de-duplication is needed first.
     per_poll = (
-        snapshots.dropDuplicates(ENTRY_KEY)
-        .withColumn("_open", F.coalesce(parse_number(F.col("position_value")) > 0, F.lit(False)))
+        snapshots.withColumn("_open", F.coalesce(parse_number(F.col("position_value")) > 0, F.lit(False)))
         .groupBy(*key, "poll_ts")
         .agg(F.max("_open").alias("_open"))
     )

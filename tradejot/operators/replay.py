@@ -43,7 +43,10 @@ ORDER = [*KEY, "order_id", "trade_date"]
 
 
 def _versions(fills: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = fills.dropDuplicates(["entry_id", "poll_ts"])
+    rows = fills.select(
+        "entry_id", "account_id", "product_id", "order_id", "side", "price", "size",
+        "sequence_timestamp", "poll_ts",
+    ).distinct()
     polls = position_in_order(
         rows.select("poll_ts").distinct(), [F.col("poll_ts").asc()], "t"
     )
