@@ -133,11 +133,28 @@ def unified_journal(executions: DataFrame, snapshots: DataFrame, fills: DataFram
     return d.unionByName(s)
 
 
-def new_entries(executions: DataFrame, snapshots: DataFrame, fills: DataFrame, state: DataFrame) -> DataFrame:
-    """One run's new entries of both venues, with the state record each one logs."""
-    d = derivatives_journal(executions, snapshots, state).select(*ENTRY_COLUMNS, "state_key", "record")
-    s = spot_journal(fills, state).select(*ENTRY_COLUMNS, "state_key", "record")
-    return d.unionByName(s)
+VENUES = ("derivatives", "spot")
+
+
+def new_entries(
+    executions: DataFrame,
+    snapshots: DataFrame,
+    fills: DataFrame,
+    state: DataFrame,
+    venues: tuple[str, ...] = VENUES,
+) -> DataFrame:
+    """One run's new entries of the given venues, with the state record each one logs."""
+    parts = []
+    if "derivatives" in venues:
+        d = derivatives_journal(executions, snapshots, state)
+        parts.append(d.select(*ENTRY_COLUMNS, "contract_type", "state_key", "record"))
+    if "spot" in venues:
+        s = spot_journal(fills, state).withColumn("contract_type", F.lit(None).cast(T.StringType()))
+        parts.append(s.select(*ENTRY_COLUMNS, "contract_type", "state_key", "record"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def page_requests(entries: DataFrame, accounts: DataFrame) -> DataFrame:

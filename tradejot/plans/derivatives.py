@@ -6,6 +6,8 @@ reads what it needs with declared schemas and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradejot.operators import fills as fl
@@ -13,6 +15,7 @@ from tradejot.operators import journal as jr
 from tradejot.operators import orders as od
 from tradejot.operators import positions as ps
 from tradejot.operators import round_trips as rt
+from tradejot.plans.journal_batch import DEFAULT_RUN_TS, batch_rows, run_journal_batch
 from tradejot.session import run_folder
 from tradejot.sources.tables import read_table
 
@@ -61,10 +64,28 @@ def journal_entries(spark: SparkSession, root: str) -> DataFrame:
     return jr.journal_entries(_execs(spark, root))
 
 
-def derivatives_journal(spark: SparkSession, root: str) -> DataFrame:
-    """New derivatives journal entries of one poll, all accounts, against stored state."""
-    state = read_table(spark, root, "trade_state")
-    return jr.derivatives_journal(_execs(spark, root), _snaps(spark, root), state).select(
+def derivatives_journal(
+    spark: SparkSession,
+    root: str,
+    journal_path: str | None = None,
+    rejected_path: str | None = None,
+    batch_id: int = 1,
+    run_ts: dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """One derivatives poll over all accounts: commit new journal entries, return them.
+
+    Fills of unsupported contract types go to ``rejected_path``. The latest
+    opening trade of every open position that the state does not hold yet is
+    committed with its state record as journal batch ``batch_id``.
+    """
+    execs = _execs(spark, root)
+    fl.rejected_fills(execs).write.mode("overwrite").parquet(rejected_path or run_folder(spark, "rejected-fills"))
+    path = journal_path or run_folder(spark, "journal")
+    log = run_journal_batch(
+        spark, execs, _snaps(spark, root), read_table(spark, root, "spot_fills"),
+        read_table(spark, root, "trade_state"), path, batch_id, run_ts, venues=("derivatives",),
+    )
+    return batch_rows(log, batch_id).select(
         "account_id", "contract_type", "asset", "name", "entry_price", "entry_date",
         "side", "market", "exchange",
     )
