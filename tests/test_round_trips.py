@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tradejot.operators.fills import supported_fills
 from tradejot.operators.round_trips import round_trip_trades
 from tradejot.schemas import PERP_EXECUTIONS

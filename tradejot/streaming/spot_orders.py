@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tradejot.operators.spot import ORDER_COLUMNS, typed_spot_fills
-from tradejot.functions.times import utc_date_of_ts
+from tradejot.functions.numbers import parse_decimal
+from tradejot.functions.times import parse_iso_utc, utc_date_of_ts
+from tradejot.operators.spot import ORDER_COLUMNS
+from tradejot.schemas import AMOUNT, PRICE
 
 LOG = T.StructType(
     [
@@ -113,10 +115,6 @@ def order_versions(fills: DataFrame) -> DataFrame:
 
 def typed_spot_fills_stream(fills: DataFrame) -> DataFrame:
     """Per-row parsing of landed spot fills (no de-duplication: state does that)."""
-    from tradejot.functions.numbers import parse_decimal
-    from tradejot.functions.times import parse_iso_utc
-    from tradejot.schemas import AMOUNT, PRICE
-
     price = parse_decimal(F.col("price"), PRICE)
     size = parse_decimal(F.col("size"), AMOUNT)
     comm = parse_decimal(F.col("commission"), AMOUNT)
@@ -156,5 +154,3 @@ def current_orders(log: DataFrame) -> DataFrame:
         F.timestamp_micros("first_us").alias("first_ts"),
     ).select(*ORDER_COLUMNS)
 
-
-__all__ = ["order_versions", "current_orders", "typed_spot_fills", "LOG"]
