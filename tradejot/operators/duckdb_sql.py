@@ -663,3 +663,39 @@ SELECT response_id, account_id, contract_type, poll_ts, page, CAST(i AS INTEGER)
        TRY_CAST(json_extract_string(r, CASE contract_type WHEN 'inverse' THEN '$.exec_time'
                                                   ELSE '$.trade_time' END) AS BIGINT) AS fill_time
 FROM recs"""
+
+# Current fills of both venues in one shape, for the journal field steps.
+_VENUE_FILLS = "WITH" + _FILLS + "," + _SPOT + r""",
+venue_fills AS (
+  SELECT account_id, 'derivatives' AS venue, CAST(exec_id AS VARCHAR) AS fill_id, symbol AS instrument,
+         side, exec_price AS price, fill_time AS fill_epoch, 'Buy' AS long_side, 'BYBIT_' AS key_prefix
+  FROM fills
+  UNION ALL
+  SELECT account_id, 'spot', entry_id, product_id, side, price,
+         CAST(floor(epoch(fill_ts)) AS BIGINT), 'BUY', 'CB_'
+  FROM typed_spot
+)"""
+
+_FILL_TS = "make_timestamp(CAST(fill_epoch AS BIGINT) * 1000000)"
+
+FORMAT_DATE_TIME = _VENUE_FILLS + r"""
+SELECT account_id, venue, fill_id, instrument, strftime(""" + _FILL_TS + r""", '%Y-%m-%d') AS trade_date,
+       strftime(""" + _FILL_TS + r""", '%H:%M:%S') AS trade_time
+FROM venue_fills"""
+
+ENTRY_DATE = _VENUE_FILLS + r"""
+SELECT account_id, venue, fill_id, instrument, strftime(""" + _FILL_TS + r""", '%Y-%m-%dT%H:%M:%S') AS entry_date
+FROM venue_fills"""
+
+ENTRY_PRICE = _VENUE_FILLS + r"""
+SELECT account_id, venue, fill_id, instrument, price, CAST(ROUND(price, 5) AS DOUBLE) AS entry_price
+FROM venue_fills"""
+
+SIDE_LABEL = _VENUE_FILLS + r"""
+SELECT account_id, venue, fill_id, instrument, side,
+       CASE WHEN side = long_side THEN 'Long' ELSE 'Short' END AS side_label
+FROM venue_fills"""
+
+STATE_KEY = _VENUE_FILLS + r"""
+SELECT DISTINCT account_id, venue, instrument, key_prefix || instrument AS state_key
+FROM venue_fills"""
