@@ -63,7 +63,8 @@ def _emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         last_seen = int(saved_us)
     if last_seen is not None:
         state.update((last_json, last_seen))
-    yield pd.DataFrame(out, columns=["account_id", "state_key", "saved_us", "record_json"])
+    if out:
+        yield pd.DataFrame(out, columns=["account_id", "state_key", "saved_us", "record_json"])
 
 
 def emit_on_change(versions: DataFrame) -> DataFrame:

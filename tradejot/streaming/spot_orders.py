@@ -95,7 +95,6 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
             }
             changed = True
     if not changed:
-        yield pd.DataFrame([], columns=[f.name for f in LOG.fields])
         return
     version += 1
     state.update((json.dumps(fills), version))
