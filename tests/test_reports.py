@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import math
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tradejot.operators import pages as pg
 from tradejot.operators.fills import supported_fills
-from tradejot.plans import derivatives, reports, sources, spot
+from tradejot.plans import derivatives, fields, journal, reports, sources, spot
 from tradejot.sources.tables import read_table
 
 
@@ -84,16 +86,40 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _batch_jobs():
+    """Every batch job of the plan modules: public functions of (spark, root)."""
+    jobs = []
+    for module in (derivatives, fields, journal, reports, sources, spot):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "root"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]
+            ):
+                jobs.append(fn)
+    return jobs
+
+
+# Landed pages keep numbers exactly as written, which needs one Arrow-batched
+# pandas function per page; every other job stays on the JVM.
+PAGE_SCANS = {"scan_positions", "scan_executions", "scan_closed_pnl", "scan_spot_fills"}
+
+
 def test_plans_have_no_cartesian_product_or_python_rows(spark, sf_dir):
-    jobs = [
-        derivatives.derivatives_journal, derivatives.inverse_orders, derivatives.trades_in_open_positions,
-        derivatives.late_fills, spot.spot_orders, spot.latest_spot_order, spot.recent_spot_orders,
-        reports.account_activity, reports.pnl_for_open_positions, reports.unknown_instruments,
-    ]
+    jobs = _batch_jobs()
+    assert len(jobs) > 60
     for job in jobs:
         plan = _plan(job(spark, sf_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+        assert "BatchEvalPython" not in plan, job.__name__
+        if job.__name__ not in PAGE_SCANS:
+            assert "ArrowEvalPython" not in plan and "InPandas" not in plan, job.__name__
+        lines = [re.sub(r"^[\s:|+*-]*(\(\d+\) )?", "", line) for line in plan.splitlines()]
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                # Only the per-task offsets of an ordered numbering (one row per task) go to one partition.
+                assert "keys=[_task" in lines[i + 1], (job.__name__, lines[i + 1][:120])
 
 
 def _scanned_columns(df) -> list[set[str]]:
