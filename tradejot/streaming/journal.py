@@ -133,7 +133,8 @@ class JournalStream:
             batch.unpersist()
 
         def mine(df: DataFrame) -> DataFrame:
-            # The accounts of one trigger are few; Spark broadcasts them at run time.
+            # Adaptive execution broadcasts the trigger's account list when its
+            # measured size is small and shuffles both sides otherwise.
             return df.join(accounts, "account_id", "left_semi")
 
         run_journal_batch(
