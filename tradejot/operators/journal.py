@@ -61,24 +61,28 @@ def journal_entries(executions: DataFrame, market: str = DEFAULT_MARKET, exchang
     )
 
 
-def derivatives_candidates(executions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Latest opening trade of every open position, as entries with state records.
+def fills_of_open_positions(executions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Current fills of the instruments each account holds open.
 
-    Opening trades are semi-joined to the open instruments before ranking, so
-    the window only sees trades of open positions.
+    The semi-join runs after each fill's current version is chosen and before
+    the order rollup: a trade groups fills of one instrument only, so the
+    rollup of the kept fills equals the rollup of all fills restricted to open
+    instruments, and the aggregation shuffles only fills of open positions.
     """
-    trades = opening_trades_of(supported_fills(executions))
-    in_open = trades.join(
+    return supported_fills(executions).join(
         open_instruments(snapshots), ["account_id", "contract_type", "symbol"], "left_semi"
     )
-    return derivatives_entries_of(latest_opening_trade_of(in_open))
+
+
+def derivatives_candidates(executions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Latest opening trade of every open position, as entries with state records."""
+    trades = opening_trades_of(fills_of_open_positions(executions, snapshots))
+    return derivatives_entries_of(latest_opening_trade_of(trades))
 
 
 def trades_in_open_positions(executions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    trades = opening_trades_of(supported_fills(executions))
-    return trades.join(
-        open_instruments(snapshots), ["account_id", "contract_type", "symbol"], "left_semi"
-    )
+    """Opening trades of the instruments each account holds open."""
+    return opening_trades_of(fills_of_open_positions(executions, snapshots))
 
 
 def spot_entries_of(latest: DataFrame, market: str = DEFAULT_MARKET, exchange: str = SPOT_EXCHANGE) -> DataFrame:
