@@ -48,11 +48,16 @@ def _shuffled_copy(spark, root: str) -> str:
     return out
 
 
+def _digits(value):
+    """Sums of doubles depend on row order in their last digits."""
+    return f"{value + 0.0:.9g}" if isinstance(value, float) else value
+
+
 def _rows(spark, job, root, partitions: int) -> list[str]:
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        return sorted(map(repr, job(spark, root).collect()))
+        return sorted(repr([_digits(v) for v in r]) for r in job(spark, root).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import inspect
 import json
+import os
+import pytest
 import math
 import re
 from collections import defaultdict
@@ -41,9 +43,11 @@ def test_price_quantiles_within_allowed_error(spark, sf_dir):
             assert lo <= v <= hi
 
 
-def test_active_accounts_within_five_percent(spark, sf_dir):
-    by = _groups(spark, sf_dir)
-    for r in reports.approx_active_accounts(spark, sf_dir).collect():
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_active_accounts_within_five_percent(spark, size):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    by = _groups(spark, folder)
+    for r in reports.approx_active_accounts(spark, folder).collect():
         exact = len({a for _, a in by[(r.symbol, r.utc_day.toordinal() - 719163)]})
         assert abs(r.accounts_est - exact) <= 0.05 * exact
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict, deque
 from decimal import Decimal
 
@@ -22,20 +23,20 @@ def fifo(rows):
     for pos, fills in by_pos.items():
         fills.sort(key=lambda r: (r["fill_time"], r["exec_id"]))
         for direction, open_side in (("long", "Buy"), ("short", "Sell")):
-            opens = [(r, r["exec_qty"] - r["closed_size"]) for r in fills if r["side"] == open_side]
-            opens = deque([[r, q] for r, q in opens if q > 0])
-            closes = [(r, r["closed_size"]) for r in fills if r["side"] != open_side and r["closed_size"] > 0]
-            for c, need in closes:
-                while need > 0 and opens:
-                    lot = opens[0]
-                    take = min(need, lot[1])
-                    if lot[0]["fill_time"] <= c["fill_time"]:
-                        key = (*pos, direction, lot[0]["exec_id"], c["exec_id"])
-                        out[key] = float(take)
-                    lot[1] -= take
+            lots = deque()
+            for r in fills:
+                if r["side"] == open_side:
+                    if r["exec_qty"] > r["closed_size"]:
+                        lots.append([r, r["exec_qty"] - r["closed_size"]])
+                    continue
+                need = r["closed_size"]
+                while need > 0 and lots:
+                    take = min(need, lots[0][1])
+                    out[(*pos, direction, lots[0][0]["exec_id"], r["exec_id"])] = float(take)
+                    lots[0][1] -= take
                     need -= take
-                    if lot[1] == 0:
-                        opens.popleft()
+                    if lots[0][1] == 0:
+                        lots.popleft()
     return out
 
 
@@ -69,8 +70,6 @@ def test_partial_close_and_reopen(spark):
         (5, 7, "usdt_perp", "BTCUSDT", "Buy", "o5", None, "Limit", "Funding", None, d("130"), d("3"), d("390"), d("0"), 0.0, d("3"), None, 45, None),
         (6, 7, "usdt_perp", "BTCUSDT", "Buy", "o6", None, "Limit", "Trade", None, d("90"), d("2"), d("180"), d("0"), 0.0, d("2"), None, 50, None),
     ]
-    import datetime as dt
-
     polled = [r[:-1] + (dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),) for r in rows]
     execs = spark.createDataFrame(polled, PERP_EXECUTIONS)
     got = {(r.open_exec_id, r.close_exec_id): (r.qty, r.realized, r.holding_s) for r in _run(spark, execs)}
@@ -80,3 +79,18 @@ def test_partial_close_and_reopen(spark):
     # the Sell of fill 4 opened 2 short, which fill 6 closes at 90
     assert got[(4, 6)] == (2.0, 80.0, 10)
     assert not any(k[1] == 5 for k in got)
+
+
+def test_close_without_earlier_open_matches_nothing(spark):
+    # Made-up fills: close 5, open 5 at a total beyond 1e8, close a single smallest lot.
+    d, when = Decimal, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+    def fill(i, side, qty, closed):
+        return (i, 7, "usdt_perp", "BTCUSDT", side, f"o{i}", None, "Limit", "Trade", None, d("100"), d(qty), d("1"), d("0"), 0.0, d(closed), None, 10 * i, when)
+
+    rows = [
+        fill(1, "Sell", "5", "5"), fill(2, "Buy", "900000000", "0"), fill(3, "Sell", "900000000", "900000000"),
+        fill(4, "Buy", "0.00000001", "0"), fill(5, "Sell", "7", "7"), fill(6, "Buy", "5", "0"), fill(7, "Sell", "5", "5"),
+    ]
+    got = {(r.open_exec_id, r.close_exec_id): r.qty for r in _run(spark, spark.createDataFrame(rows, PERP_EXECUTIONS))}
+    assert got == {(2, 3): 9e8, (4, 5): 1e-8, (6, 7): 5.0}

@@ -52,23 +52,6 @@ def round_half_up(c: Column, places: int) -> Column:
     return F.round(c, places).cast(T.DoubleType())
 
 
-# Wide enough for any amount an exchange reports, exact to 1e-18.
-EXACT_SUM_TYPE = T.DecimalType(38, 18)
-
-
-def order_free_sum(c: Column) -> Column:
-    """Sum of a DOUBLE column that does not depend on row order or partitioning.
-
-    Each value is taken at its shortest decimal text and summed exactly as a
-    decimal, then returned as DOUBLE. If a value does not fit the decimal type,
-    or the exact sum overflows, the plain DOUBLE sum is returned instead.
-    """
-    dec = c.try_cast(EXACT_SUM_TYPE)
-    exact = F.try_sum(dec)
-    fits = (F.count(c) == F.count(dec)) & exact.isNotNull()
-    return F.when(fits, exact.cast(T.DoubleType())).otherwise(F.sum(c))
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den as DOUBLE, null when den is 0 or null."""
     n = num.cast(T.DoubleType())

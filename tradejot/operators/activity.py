@@ -63,11 +63,15 @@ def fill_price_quantiles(executions: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_active_accounts(executions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per symbol and day."""
+def approx_active_accounts(executions: DataFrame, bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct accounts per symbol and day.
+
+    Sketches of 2^14 registers count small groups exactly, so that one hash
+    collision does not push a group of few accounts out of the error bound.
+    """
     t = _trades(executions).withColumn("utc_day", utc_date_of_epoch(F.col("fill_time")))
     return t.groupBy("symbol", "utc_day").agg(
-        F.approx_count_distinct("account_id", rsd).cast(T.DoubleType()).alias("accounts_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", bits)).cast(T.DoubleType()).alias("accounts_est")
     )
 
 
@@ -77,7 +81,7 @@ def unknown_instruments(
     """(source, contract_type, symbol) seen in the data but not listed as trading.
 
     Counts are aggregated first, so only one row per distinct instrument meets
-    the reference list; the list is a fixed-size table and is broadcast.
+    the reference list.
     """
     fills = current_fills(executions).groupBy("contract_type", "symbol").agg(
         F.count(F.lit(1)).alias("row_count")
@@ -99,7 +103,7 @@ def unknown_instruments(
     trading = instruments.filter(F.col("status") == "Trading").select("contract_type", "symbol").distinct()
     seen = fills.unionByName(pos).unionByName(spot)
     missing = seen.join(
-        F.broadcast(trading),
+        trading,
         (seen["contract_type"] == trading["contract_type"]) & (seen["symbol"] == trading["symbol"]),
         "left_anti",
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradejot.functions.numbers import order_free_sum, round_half_up
+from tradejot.functions.numbers import round_half_up
 from tradejot.functions.times import utc_date_of_epoch, utc_iso_of_epoch
 from tradejot.operators.positions import open_instruments
 from tradejot.operators.ranking import latest_per_key
@@ -41,7 +41,7 @@ def pnl_union(records: DataFrame, fields: tuple[str, ...] = EXTRA_FIELDS) -> Dat
 def realized_pnl_daily(records: DataFrame) -> DataFrame:
     cur = current_pnl(records).withColumn("utc_day", utc_date_of_epoch(F.col("created_at")))
     return cur.groupBy("account_id", "contract_type", "symbol", "utc_day").agg(
-        order_free_sum(F.col("closed_pnl")).alias("pnl"), F.count(F.lit(1)).alias("records")
+        F.sum(F.col("closed_pnl")).alias("pnl"), F.count(F.lit(1)).alias("records")
     )
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradejot.functions.numbers import order_free_sum, parse_number
+from tradejot.functions.numbers import parse_number
 from tradejot.operators.ranking import latest_per_key
 
 SNAPSHOT_KEY = ["account_id", "contract_type"]
@@ -90,7 +90,7 @@ def open_symbols(snapshots: DataFrame) -> DataFrame:
 def open_exposure(snapshots: DataFrame) -> DataFrame:
     return open_entries(snapshots).groupBy(*SNAPSHOT_KEY).agg(
         F.count(F.lit(1)).alias("open_entries"),
-        order_free_sum(F.col("position_value")).alias("exposure"),
+        F.sum(F.col("position_value")).alias("exposure"),
     )
 
 

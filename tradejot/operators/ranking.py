@@ -76,36 +76,43 @@ def position_in_order(
     ).drop("_mid", "_task", "_pos", "_offset", "_first")
 
 
-def running_total(
+def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    value: str,
-    out_col: str,
+    columns: dict[str, tuple[str, Column]],
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the sum of ``value`` over the key's rows up to this one.
+    """Add running aggregates over the key's rows up to this one.
 
-    ``order`` must be a total order within a key. Rows are range-partitioned
-    on (keys, order), so a hot key is cut into many tasks; each task sums its
-    own slice and adds the totals of the slices before it (one small row per
-    task and key).
+    ``columns`` maps a new column to ``sum``, ``min`` or ``max`` and what it is
+    taken of. ``order`` must be a total order within a key. Rows are
+    range-partitioned on (keys, order), so a hot key is cut into many tasks;
+    each task aggregates its own slice and adds the slices before it (one small
+    row per task and key).
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     ranged = (
-        df.repartitionByRange(n, *sort_cols)
+        df.withColumns({f"_of_{c}": value for c, (_, value) in columns.items()})
+        .repartitionByRange(n, *sort_cols)
         .withColumn("_task", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    one = {"sum": F.sum, "min": F.min, "max": F.max}
+    two = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + b, "min": F.least, "max": F.greatest}
     upto = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = ranged.withColumn("_local", F.sum(value).over(upto))
-    totals = ranged.groupBy("_task", *keys).agg(F.sum(value).alias("_slice"))
     before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.sum("_slice").over(before)).select("_task", *keys, "_offset")
-    joined = local.join(offsets, ["_task", *keys])
-    total = F.coalesce(F.col("_offset"), F.lit(0).cast(joined.schema["_local"].dataType)) + F.col("_local")
-    return joined.withColumn(out_col, total).drop("_task", "_local", "_offset")
+    slices = ranged.groupBy("_task", *keys).agg(*(one[how](f"_of_{c}").alias(c) for c, (how, _) in columns.items()))
+    offsets = slices.select("_task", *keys, *(one[how](c).over(before).alias(f"_before_{c}") for c, (how, _) in columns.items()))
+    local = ranged.withColumns({c: one[how](f"_of_{c}").over(upto) for c, (how, _) in columns.items()})
+    # Both parts of a total keep one type, since a wider decimal would lose its last places.
+    kinds = {c: local.schema[c].dataType for c in columns}
+    return (
+        local.join(offsets, ["_task", *keys])
+        .withColumns({c: two[how](F.col(f"_before_{c}").cast(kinds[c]), F.col(c)) for c, (how, _) in columns.items()})
+        .drop("_task", *(f"{x}_{c}" for c in columns for x in ("_of", "_before")))
+    )

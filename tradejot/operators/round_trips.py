@@ -2,16 +2,18 @@
 
 A position is (account_id, contract_type, symbol, direction). A fill opens
 ``exec_qty - closed_size`` in the direction of its side (Buy opens long) and
-closes ``closed_size`` of the opposite direction (a Sell closes long). Laid
-end to end in fill order, the opened quantities form consecutive intervals on
-a quantity axis and so do the closed ones; first-in-first-out matching pairs
-every opening interval with every closing interval it overlaps, for the
-overlapping quantity.
+closes ``closed_size`` of the opposite direction (a Sell closes long). Only
+what was opened before can be closed: where the closed total runs ahead of the
+opened one, the excess closes something that the history lacks and matches
+nothing.
+
+Laid end to end in fill order, opened quantities form intervals on a quantity
+axis and so do the closed ones without the excess. Every end point of an
+interval ends one match: between the opening and the closing interval that lie
+at or after it. So there are at most as many matches as fills. All quantities
+stay decimals, and running values are computed on range-partitioned slices, so
+that a hot position spreads over many tasks.
 
-The running totals are computed on range-partitioned slices (see
-``running_total``), and overlaps are found with an equi-join on buckets of the
-quantity axis whose width is the position's mean lot size, so each bucket
-holds a few lots of each side and a hot position spreads over many tasks.
 The result per pair: quantity, entry and exit time and price, holding time and
 realized result (USDT for usdt_perp, coin for inverse contracts).
 """
@@ -23,74 +25,71 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradejot.operators.fills import supported_fills
-from tradejot.operators.ranking import running_total
+from tradejot.operators.ranking import running
 
 POSITION = ["account_id", "contract_type", "symbol", "direction"]
 
 
-def _legs(fills: DataFrame) -> tuple[DataFrame, DataFrame]:
-    f = fills.filter(
+def _legs(fills: DataFrame) -> DataFrame:
+    """Each fill as what it opens of one direction and what it closes of the other."""
+    trades = fills.filter(
         (F.col("exec_type") == "Trade") & F.col("side").isin("Buy", "Sell") & F.col("fill_time").isNotNull()
     )
-    opens = f.select(
-        "account_id", "contract_type", "symbol", "exec_id", "fill_time", "exec_price",
-        F.when(F.col("side") == "Buy", "long").otherwise("short").alias("direction"),
-        (F.col("exec_qty") - F.col("closed_size")).alias("qty"),
-    ).filter(F.col("qty") > 0)
-    closes = f.select(
-        "account_id", "contract_type", "symbol", "exec_id", "fill_time", "exec_price",
-        F.when(F.col("side") == "Sell", "long").otherwise("short").alias("direction"),
-        F.col("closed_size").alias("qty"),
-    ).filter(F.col("qty") > 0)
-    return opens, closes
-
-
-def _intervals(legs: DataFrame) -> DataFrame:
-    order = [F.col("fill_time").asc(), F.col("exec_id").asc()]
-    cum = running_total(legs, POSITION, order, "qty", "hi")
-    return cum.withColumn("lo", F.col("hi") - F.col("qty"))
-
-
-def _bucketed(iv: DataFrame, width: DataFrame) -> DataFrame:
-    j = iv.join(width, POSITION)
-    first = F.floor(F.col("lo") / F.col("_w"))
-    last = F.ceil(F.col("hi") / F.col("_w")) - 1
-    return j.withColumn("_b", F.explode(F.sequence(first.cast("long"), F.greatest(first, last).cast("long"))))
+    buys, none = F.col("side") == "Buy", F.lit(0).cast("decimal(19,8)")
+    opens = F.struct(
+        F.when(buys, "long").otherwise("short").alias("direction"),
+        (F.col("exec_qty") - F.col("closed_size")).cast("decimal(19,8)").alias("opened"),
+        none.alias("closed"),
+    )
+    closes = F.struct(
+        F.when(buys, "short").otherwise("long").alias("direction"), none.alias("opened"), F.col("closed_size").alias("closed")
+    )
+    legs = trades.withColumn("leg", F.explode(F.array(opens, closes)))
+    return legs.select(
+        "account_id", "contract_type", "symbol", "exec_id", "fill_time", "exec_price", "leg.*"
+    ).filter("opened > 0 or closed > 0")
 
 
 def round_trip_trades(executions: DataFrame) -> DataFrame:
-    opens, closes = _legs(supported_fills(executions))
-    o = _intervals(opens)
-    c = _intervals(closes)
-    # Bucket width per position: its mean opening lot (one row per position).
-    width = o.groupBy(*POSITION).agg((F.sum("qty") / F.count(F.lit(1))).cast(T.DoubleType()).alias("_w"))
-    ob = _bucketed(o.withColumn("lo", F.col("lo").cast("double")).withColumn("hi", F.col("hi").cast("double")), width)
-    cb = _bucketed(c.withColumn("lo", F.col("lo").cast("double")).withColumn("hi", F.col("hi").cast("double")), width)
-    ob = ob.select(*POSITION, "_b", *[F.col(x).alias(f"o_{x}") for x in ("exec_id", "fill_time", "exec_price", "lo", "hi")])
-    cb = cb.select(*POSITION, "_b", *[F.col(x).alias(f"c_{x}") for x in ("exec_id", "fill_time", "exec_price", "lo", "hi")])
-    pairs = ob.join(cb, [*POSITION, "_b"])
-    overlap = F.least("o_hi", "c_hi") - F.greatest("o_lo", "c_lo")
-    # A pair overlapping several buckets is met once per bucket.
-    matched = (
-        pairs.withColumn("qty", overlap)
-        .filter(F.col("qty") > 1e-12)
-        .dropDuplicates([*POSITION, "o_exec_id", "c_exec_id"])
+    in_time = [F.col("fill_time").asc(), F.col("exec_id").asc()]
+    legs = running(
+        _legs(supported_fills(executions)), POSITION, in_time,
+        {"_opened": ("sum", F.col("opened")), "_closed": ("sum", F.col("closed"))},
+    )
+    ahead = F.col("_closed") - F.col("_opened")
+    legs = running(
+        legs, POSITION, in_time,
+        {"_excess": ("max", ahead), "_excess_before": ("max", ahead - F.col("closed") + F.col("opened"))},
     )
-    entry = F.col("o_exec_price").cast(T.DoubleType())
-    exit_ = F.col("c_exec_price").cast(T.DoubleType())
-    linear = F.when(F.col("direction") == "long", exit_ - entry).otherwise(entry - exit_) * F.col("qty")
-    inverse = F.when(
-        F.col("direction") == "long", F.lit(1.0) / entry - F.lit(1.0) / exit_
-    ).otherwise(F.lit(1.0) / exit_ - F.lit(1.0) / entry) * F.col("qty")
-    return matched.filter(F.col("o_fill_time") <= F.col("c_fill_time")).select(
+    is_open = F.col("opened") > 0
+    excess, before = (F.greatest(F.col(c), F.lit(0)) for c in ("_excess", "_excess_before"))
+    intervals = legs.select(
+        *POSITION, "exec_id", "fill_time", "exec_price", is_open.alias("is_open"),
+        F.when(is_open, F.col("_opened") - F.col("opened")).otherwise(F.col("_closed") - F.col("closed") - before).alias("low"),
+        F.when(is_open, F.col("_opened")).otherwise(F.col("_closed") - excess).alias("high"),
+    ).filter("high > low")
+
+    # Going down the axis, the interval met last on each side is the one at or after a point.
+    own = F.struct("high", "low", "exec_id", "fill_time", "exec_price")
+    met = running(
+        intervals, POSITION, [F.col("high").desc(), F.col("is_open").asc(), F.col("exec_id").asc()],
+        {"o": ("min", F.when(F.col("is_open"), own)), "c": ("min", F.when(~F.col("is_open"), own))},
+    )
+    qty = F.least("o.high", "c.high") - F.greatest("o.low", "c.low")
+    matched = met.filter("o is not null and c is not null").withColumn("qty", qty).filter("qty > 0")
+
+    entry, exit_ = F.col("o.exec_price").cast(T.DoubleType()), F.col("c.exec_price").cast(T.DoubleType())
+    sign = F.when(F.col("direction") == "long", 1.0).otherwise(-1.0)
+    gain = F.when(F.col("contract_type") == "inverse", 1.0 / entry - 1.0 / exit_).otherwise(exit_ - entry)
+    return matched.select(
         *POSITION,
-        F.col("o_exec_id").alias("open_exec_id"),
-        F.col("c_exec_id").alias("close_exec_id"),
-        F.col("qty"),
-        F.col("o_fill_time").alias("entry_time"),
-        F.col("c_fill_time").alias("exit_time"),
-        (F.col("c_fill_time") - F.col("o_fill_time")).alias("holding_s"),
+        F.col("o.exec_id").alias("open_exec_id"),
+        F.col("c.exec_id").alias("close_exec_id"),
+        F.col("qty").cast(T.DoubleType()).alias("qty"),
+        F.col("o.fill_time").alias("entry_time"),
+        F.col("c.fill_time").alias("exit_time"),
+        (F.col("c.fill_time") - F.col("o.fill_time")).alias("holding_s"),
         entry.alias("entry_price"),
         exit_.alias("exit_price"),
-        F.when(F.col("contract_type") == "inverse", inverse).otherwise(linear).alias("realized"),
+        (sign * gain * F.col("qty").cast(T.DoubleType())).alias("realized"),
     )

@@ -15,7 +15,7 @@ from tradejot.operators import journal as jr
 from tradejot.operators import orders as od
 from tradejot.operators import positions as ps
 from tradejot.operators import round_trips as rt
-from tradejot.plans.journal_batch import DEFAULT_RUN_TS, batch_rows, run_journal_batch
+from tradejot.plans.journal_batch import DEFAULT_RUN_TS, batch_rows, next_batch_id, run_journal_batch
 from tradejot.session import run_folder
 from tradejot.sources.tables import read_table
 
@@ -69,23 +69,24 @@ def derivatives_journal(
     root: str,
     journal_path: str | None = None,
     rejected_path: str | None = None,
-    batch_id: int = 1,
+    batch_id: int | None = None,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """One derivatives poll over all accounts: commit new journal entries, return them.
 
     Fills of unsupported contract types go to ``rejected_path``. The latest
     opening trade of every open position that the state does not hold yet is
-    committed with its state record as journal batch ``batch_id``.
+    committed with its state record as journal batch ``batch_id``, by default the next one.
     """
     execs = _execs(spark, root)
     fl.rejected_fills(execs).write.mode("overwrite").parquet(rejected_path or run_folder(spark, "rejected-fills"))
     path = journal_path or run_folder(spark, "journal")
+    batch_id = next_batch_id(spark, path) if batch_id is None else batch_id
     log = run_journal_batch(
         spark, execs, _snaps(spark, root), read_table(spark, root, "spot_fills"),
         read_table(spark, root, "trade_state"), path, batch_id, run_ts, venues=("derivatives",),
     )
-    return batch_rows(log, batch_id).select(
+    return batch_rows(log, batch_id, "derivatives").select(
         "account_id", "contract_type", "asset", "name", "entry_price", "entry_date",
         "side", "market", "exchange",
     )
