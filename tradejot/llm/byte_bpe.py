@@ -47,24 +47,30 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self._pieces: dict[bytes, list[int]] = {}
+        self._pieces: dict[bytes, bytes] = {}
         self._after: defaultdict[bytes, dict[bytes, bool]] = defaultdict(dict)
 
-    def _merge(self, data: bytes) -> list[bytes]:
-        """Plain BPE: merge the neighbours of lowest rank, leftmost first."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:], strict=False)]
-            best = min(ranks)
-            if best == len(self.ranks):
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def _compatible(self, left: bytes, right: bytes) -> bool:
-        """Whether BPE leaves these two tokens side by side; at a start, ``left`` is empty."""
-        known = self._after[left][right] = self._merge(left + right) == ([left, right] if left else [right])
+        """Whether plain BPE leaves these two tokens side by side; at a start, ``left`` is empty.
+
+        Neighbours of lowest rank merge first, the leftmost among equals. The
+        first merge across the border decides.
+        """
+        data, rank, none = left + right, self.ranks.get, len(self.ranks)
+        parts, border = [data[i : i + 1] for i in range(len(data))], len(left)
+        ranks = [rank(data[i : i + 2], none) for i in range(len(data) - 1)]
+        while ranks and (best := min(ranks)) < none:
+            at = ranks.index(best)
+            if at == border - 1:
+                break
+            border -= at < border
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], none)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], none)
+        known = self._after[left][right] = parts == ([left, right] if left else [right]) and (not ranks or min(ranks) == none)
         return known
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
@@ -115,9 +121,13 @@ class PrefixEncoder:
         """Token ids of one piece. A piece that is a token is that token."""
         if data in self.ranks:
             return [self.ranks[data]]
+        return self.ids(self.extend(data, [b""]))
+
+    def packed(self, data: bytes) -> bytes:
+        """The same ids as little-endian unsigned 32-bit integers; short pieces are remembered."""
         found = self._pieces.get(data)
         if found is None:
-            found = self.ids(self.extend(data, [b""]))
+            found = b"".join([i.to_bytes(4, "little") for i in self.encode(data)])
             if len(self._pieces) >= _KEPT:
                 self._pieces.clear()
             if len(data) < _WORD:
@@ -139,8 +149,8 @@ class TextEncoder(dict):
         self.encoder, self.split = PrefixEncoder(ranks), regex.compile(split)
 
     def _ids(self, text: str) -> bytes:
-        encode = self.encoder.encode
-        return np.array([i for piece in self.split.findall(text) for i in encode(piece.encode())], "<u4").tobytes()
+        packed = self.encoder.packed
+        return b"".join([packed(piece.encode()) for piece in self.split.findall(text)])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _KEPT:
