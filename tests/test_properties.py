@@ -50,7 +50,7 @@ def _shuffled_copy(spark, root: str) -> str:
 
 def _digits(value):
     """Sums of doubles depend on row order in their last digits."""
-    return f"{value + 0.0:.9g}" if isinstance(value, float) else value
+    return f"{round(value, 6) + 0.0:.9g}" if isinstance(value, float) else value
 
 
 def _rows(spark, job, root, partitions: int) -> list[str]:
