@@ -97,6 +97,27 @@ def test_emit_on_change_is_not_dedup_and_survives_restart(spark, tmp_path):
     assert after.count() == 4
 
 
+def test_emit_on_change_does_not_depend_on_landing_order(spark, tmp_path):
+    # Made-up state versions: the third differs, and one lands twice.
+    x, y = {"order_id": "1", "side": "BUY"}, {"order_id": "2", "side": "BUY"}
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, "CB_BTC-USD", rec, base + dt.timedelta(minutes=i)) for i, rec in enumerate([x, x, y, x, x])]
+    rows += [(None, "CB_BTC-USD", x, base), (None, "CB_BTC-USD", y, base + dt.timedelta(minutes=1))]
+    want = [(None, 0), (None, 1), (1, 0), (1, 2), (1, 3)]
+    landings = [([0, 1, 2, 3, 4, 5, 6], 1), ([6, 4, 3, 0, 2, 1, 5, 3], 3), ([3, 5, 0, 6, 4, 1, 1, 2], None)]
+    for n, (order, files) in enumerate(landings):
+        src = str(tmp_path / f"in{n}")
+        for i in order:
+            one = spark.createDataFrame([rows[i]], TRADE_STATE)
+            one.coalesce(1).write.mode("append").parquet(f"{src}/trade_state.parquet")
+        for _ in range(2):  # a restart adds nothing
+            got = streams.stream_emit_on_change(
+                spark, src, folder=str(tmp_path / f"out{n}"), max_files_per_trigger=files
+            )
+            found = got.selectExpr("account_id", "minute(saved_ts) AS m").orderBy("account_id", "m").collect()
+            assert [tuple(r) for r in found] == want, (order, files)
+
+
 def test_emit_on_change_on_table_matches_sequential_rule(spark, sf_dir, tmp_path):
     state = read_table(spark, sf_dir, "trade_state")
     got = streams.stream_emit_on_change(spark, sf_dir, folder=str(tmp_path / "out"))

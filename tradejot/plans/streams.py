@@ -19,7 +19,8 @@ from tradejot.session import run_folder
 from tradejot.sources import landed as ld
 from tradejot.sources.tables import read_table
 from tradejot.streaming.common import run_until_caught_up, stream_table
-from tradejot.streaming.emit_on_change import emit_on_change
+from tradejot.streaming.emit_on_change import LOG as VERSION_LOG
+from tradejot.streaming.emit_on_change import emit_on_change, emitted_versions
 from tradejot.streaming.ingest import executions_ingester, read_batches, unique_pages
 from tradejot.streaming.journal import JournalStream
 from tradejot.streaming.positions import current_snapshot_table, snapshot_merger
@@ -41,14 +42,13 @@ def stream_emit_on_change(
     q = _trigger(
         emit_on_change(versions)
         .writeStream.format("parquet")
-        .option("path", f"{base}/emitted")
+        .option("path", f"{base}/versions")
         .option("checkpointLocation", f"{base}/checkpoint")
         .outputMode("append"),
         False,
     ).start()
     run_until_caught_up(q)
-    schema = emit_on_change(versions).schema
-    return spark.read.schema(schema).parquet(f"{base}/emitted")
+    return emitted_versions(spark.read.schema(VERSION_LOG).parquet(f"{base}/versions"))
 
 
 def stream_open_positions(
