@@ -141,6 +141,15 @@ def test_journal_stream_emits_once_across_restarts(spark, sf_dir, tmp_path):
     out = str(tmp_path / "out")
     got = streams.stream_journal(spark, src, folder=out, max_files_per_trigger=1)
     n = got.count()
-    assert got.groupBy("account_id", "exchange", "asset", "entry_date").count().filter("count > 1").count() == 0
+    entries, exits = got.filter("pnl_id is null"), got.filter("pnl_id is not null")
+    assert entries.count() > 0
+    assert entries.groupBy("account_id", "exchange", "asset", "entry_date").count().filter("count > 1").count() == 0
+    closed = ld.scan_closed_pnl(landed).select(F.col("fields")["id"].cast("bigint").alias("pnl_id")).distinct()
+    assert sorted(r.pnl_id for r in exits.collect()) == sorted(r.pnl_id for r in closed.collect())
     again = streams.stream_journal(spark, src, folder=out, max_files_per_trigger=1)
     assert again.count() == n
+    running = streams.start_journal(spark, src, out, max_files_per_trigger=1)
+    running.processAllAvailable()
+    assert running.isActive
+    running.stop()
+    assert streams.stream_journal(spark, src, folder=out).count() == n

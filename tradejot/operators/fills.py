@@ -10,9 +10,7 @@ rejected. Each supported fill gets one ``fill_time`` (epoch seconds):
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradejot.functions.times import utc_clock_of_epoch, utc_date_of_epoch
@@ -76,11 +74,11 @@ def filter_exec_type(executions: DataFrame, exec_type: str = "Trade") -> DataFra
     )
 
 
-def select_symbols(executions: DataFrame, symbols: str | Sequence[str]) -> DataFrame:
+def select_symbols(executions: DataFrame, symbols: str | list[str]) -> DataFrame:
     """Fills whose symbol equals one of ``symbols`` (one string or a list)."""
     if isinstance(symbols, str):
         wanted = [symbols]
-    elif isinstance(symbols, (list, tuple)) and all(isinstance(s, str) for s in symbols):
+    elif isinstance(symbols, list) and all(isinstance(s, str) for s in symbols):
         wanted = list(symbols)
     else:
         raise TypeError("symbols must be a string or a list of strings")
@@ -129,12 +127,12 @@ def dedupe_polled_executions(executions: DataFrame) -> DataFrame:
 
 def late_fills(executions: DataFrame, max_delay_s: int = 600) -> DataFrame:
     """Supported fills that first landed more than ``max_delay_s`` after they happened."""
-    first = executions.groupBy("exec_id").agg(F.min("poll_ts").alias("first_poll_ts"))
-    f = supported_fills(executions).filter(F.col("fill_time").isNotNull())
-    delay = F.unix_seconds("first_poll_ts") - F.col("fill_time")
+    # The same shuffle by fill serves the first landing and the current version.
+    first = F.min("poll_ts").over(Window.partitionBy("exec_id"))
+    delay = F.unix_micros("first_poll_ts") - F.col("fill_time") * 1_000_000
     return (
-        f.join(first, "exec_id")
-        .withColumn("delay_s", delay.cast("bigint"))
-        .filter(F.col("delay_s") > max_delay_s)
+        supported_fills(executions.withColumn("first_poll_ts", first))
+        .filter(delay > max_delay_s * 1_000_000)
+        .withColumn("delay_s", F.unix_seconds("first_poll_ts") - F.col("fill_time"))
         .select("exec_id", "account_id", "symbol", "fill_time", "first_poll_ts", "delay_s")
     )

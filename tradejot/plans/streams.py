@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tradejot.operators import positions as ps
-from tradejot.plans.journal_batch import journal_table
 from tradejot.session import run_folder
 from tradejot.sources import landed as ld
 from tradejot.sources.tables import read_table
@@ -116,16 +116,20 @@ def stream_executions_ingest(
     return fills.select(*FILLS_COLUMNS)
 
 
+def start_journal(
+    spark: SparkSession, root: str, folder: str, max_files_per_trigger: int | None = None, continuous: bool = True
+) -> StreamingQuery:
+    """Start the journal stream: every five minutes until it is stopped, or once over what has landed."""
+    job = JournalStream(spark, folder, read_table(spark, root, "trade_state"))
+    pages = unique_pages(stream_table(spark, root, "landed_responses", max_files_per_trigger))
+    writer = pages.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{folder}/checkpoint")
+    return _trigger(writer, continuous).start()
+
+
 def stream_journal(
     spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The journal kept current from landed polls of all feeds; each entry once."""
+    """The journal kept current from landed polls of all four feeds; each entry and exit once."""
     base = folder or run_folder(spark, "journal-stream")
-    job = JournalStream(spark, base, read_table(spark, root, "trade_state"))
-    pages = unique_pages(stream_table(spark, root, "landed_responses", max_files_per_trigger))
-    q = _trigger(
-        pages.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{base}/checkpoint"),
-        False,
-    ).start()
-    run_until_caught_up(q)
-    return journal_table(job.journal())
+    run_until_caught_up(start_journal(spark, root, base, max_files_per_trigger, continuous=False))
+    return JournalStream(spark, base, read_table(spark, root, "trade_state")).journal()

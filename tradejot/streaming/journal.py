@@ -3,8 +3,9 @@
 Every micro-batch (one five-minute trigger in production):
 
 1. the new pages (de-duplicated by response id in checkpointed state) are
-   validated and scanned into three typed logs: positions, executions and
-   spot fills, each partitioned by micro-batch id;
+   validated and scanned into typed logs: positions, executions, spot fills,
+   and exits from closed-PnL records that no earlier batch logged; each is
+   partitioned by micro-batch id;
 2. for the accounts that landed pages in this batch, the batch journal plan
    runs over everything logged so far: latest positions snapshot, current
    version of every fill, latest opening trade / latest BUY order, minus
@@ -25,12 +26,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradejot.plans.journal_batch import read_journal_log, run_journal_batch
+from tradejot.operators.pnl import closed_trade_journal
+from tradejot.plans.journal_batch import journal_table, read_journal_log, run_journal_batch
 from tradejot.schemas import PERP_EXECUTIONS, POSITION_SNAPSHOTS, SPOT_FILLS
 from tradejot.sources import landed as ld
 from tradejot.streaming.ingest import write_batch_partition
 
 
+EXITS = T.StructType(
+    [
+        T.StructField("pnl_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("asset", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("exit_price", T.DoubleType()),
+        T.StructField("exit_date", T.StringType()),
+        T.StructField("side", T.StringType()),
+        T.StructField("pnl", T.DoubleType()),
+        T.StructField("market", T.StringType()),
+        T.StructField("exchange", T.StringType()),
+    ]
+)
+
+
 def _poll_start(poll_ts, page) -> F.Column:
     """Pages of one poll land a second apart; page 1 marks the poll."""
     return F.timestamp_seconds(F.unix_seconds(poll_ts) - (page - 1))
@@ -93,6 +111,24 @@ def spot_from_scan(scanned: DataFrame) -> DataFrame:
     )
 
 
+def pnl_from_scan(scanned: DataFrame) -> DataFrame:
+    """Scanned closed-PnL records as the exit journal reads them; one without an id is known by its fields."""
+
+    def field(name: str) -> F.Column:
+        return F.try_element_at(F.col("fields"), F.lit(name))
+
+    return scanned.select(
+        F.coalesce(ld.text_long(field("id")), F.xxhash64(F.to_json("fields"))).alias("pnl_id"),
+        "account_id",
+        "symbol",
+        field("side").alias("side"),
+        ld.text_number(field("avg_exit_price")).alias("avg_exit_price"),
+        ld.text_long(field("created_at")).alias("created_at"),
+        ld.text_number(field("closed_pnl")).alias("closed_pnl"),
+        "poll_ts",
+    )
+
+
 class JournalStream:
     """Folders of one journal stream: typed logs, journal table and quarantine."""
 
@@ -111,10 +147,10 @@ class JournalStream:
     def _read_log(self, name: str, schema: T.StructType) -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         try:
-            return self.spark.read.schema(full).parquet(self._log(name)).drop("batch_id")
+            return self.spark.read.schema(full).parquet(self._log(name))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
+                return self.spark.createDataFrame([], full)
             raise
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -125,23 +161,28 @@ class JournalStream:
             )
             write_batch_partition(positions_from_pages(batch), self._log("positions"), batch_id)
             write_batch_partition(spot_from_scan(ld.scan_spot_fills(batch)), self._log("spot_fills"), batch_id)
+            earlier = self._read_log("exits", EXITS).filter(F.col("batch_id") < batch_id)
+            exits = closed_trade_journal(pnl_from_scan(ld.scan_closed_pnl(batch)))
+            write_batch_partition(exits.join(earlier, "pnl_id", "left_anti"), self._log("exits"), batch_id)
             bad = ld.checked_pages(batch).filter(F.col("reason").isNotNull())
             write_batch_partition(bad, self._log("quarantine"), batch_id)
             accounts = batch.select("account_id").distinct()
             run_ts = batch.agg(F.max("poll_ts")).first()[0] or dt.datetime.now(dt.timezone.utc)
+            self._add_entries(accounts, batch_id, run_ts)
         finally:
             batch.unpersist()
 
-        def mine(df: DataFrame) -> DataFrame:
+    def _add_entries(self, accounts: DataFrame, batch_id: int, run_ts: dt.datetime) -> None:
+        def mine(name: str, schema: T.StructType) -> DataFrame:
             # Adaptive execution broadcasts the trigger's account list when its
             # measured size is small and shuffles both sides otherwise.
-            return df.join(accounts, "account_id", "left_semi")
+            return self._read_log(name, schema).drop("batch_id").join(accounts, "account_id", "left_semi")
 
         run_journal_batch(
             self.spark,
-            mine(self._read_log("executions", PERP_EXECUTIONS)),
-            mine(self._read_log("positions", POSITION_SNAPSHOTS)),
-            mine(self._read_log("spot_fills", SPOT_FILLS)),
+            mine("executions", PERP_EXECUTIONS),
+            mine("positions", POSITION_SNAPSHOTS),
+            mine("spot_fills", SPOT_FILLS),
             self.stored_state,
             self.journal_path,
             batch_id,
@@ -149,4 +190,6 @@ class JournalStream:
         )
 
     def journal(self) -> DataFrame:
-        return read_journal_log(self.spark, self.journal_path)
+        """Entries of opened trades and exits of closed ones, each with its batch."""
+        entries = journal_table(read_journal_log(self.spark, self.journal_path))
+        return entries.unionByName(self._read_log("exits", EXITS), allowMissingColumns=True)
