@@ -9,6 +9,7 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +19,11 @@ from tradejot.operators import orders as od
 from tradejot.operators import pages as pg
 from tradejot.operators import positions as ps
 from tradejot.operators import spot as sp
-from tradejot.operators.fills import supported_fills
+from tradejot.operators.fills import late_fills, select_symbols, supported_fills
 from tradejot.operators.journal import derivatives_entries_of, page_requests
+from tradejot.operators.pnl import current_pnl, pnl_union
 from tradejot.schemas import JOURNAL_PAGES, PERP_EXECUTIONS, POSITION_SNAPSHOTS, SPOT_FILLS
+from tradejot.sources.tables import read_table
 
 UTC = dt.timezone.utc
 POLL = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -220,3 +223,22 @@ def test_open_position_without_opening_trade_gives_no_entry(spark):
     snaps = spark.createDataFrame([(1, "inverse", POLL, 0, "BTCUSD", "Buy", D("1"), "5", "1", "1", 0.0, False)],
                                   POSITION_SNAPSHOTS)
     assert derivatives_candidates(execs, snaps).count() == 0
+
+
+def test_callers_choose_execution_types_and_symbols(spark, sf_dir):
+    execs = _execs(spark, "inverse", E1)
+    assert [r.cross_seq for r in od.inverse_orders(execs, "Funding").collect()] == [4]
+    assert sorted(r.cross_seq for r in od.orders_with_price(execs).collect()) == [1, 2, 3]
+    with pytest.raises(TypeError):
+        select_symbols(execs, ("BTCUSD",))
+    records = read_table(spark, sf_dir, "closed_pnl_records")
+    of_symbol = pnl_union(records, symbols=["BTCUSD"])
+    assert of_symbol.count() == current_pnl(records).filter("symbol = 'BTCUSD'").count() > 0
+
+
+def test_a_fill_is_late_by_a_fraction_of_a_second(spark):
+    execs = _execs(spark, "inverse", E1[:1])
+    landed = [execs.withColumn("poll_ts", F.timestamp_micros(F.lit(us))) for us in (700_000_000, 700_500_000)]
+    assert late_fills(landed[0]).count() == 0
+    assert [r.delay_s for r in late_fills(landed[1]).collect()] == [600]
+    assert late_fills(landed[1].union(landed[0])).count() == 0

@@ -29,23 +29,23 @@ ORDER_KEY = ["account_id", "symbol", "cross_seq", "side"]
 TRADE_KEY = ["account_id", "contract_type", "symbol"]
 
 
-def inverse_trade_fills_condition() -> F.Column:
+def inverse_trade_fills_condition(exec_type: str = "Trade") -> F.Column:
     return (
         (F.col("contract_type") == "inverse")
-        & (F.col("exec_type") == "Trade")
+        & (F.col("exec_type") == exec_type)
         & F.col("side").isNotNull()
         & F.col("cross_seq").isNotNull()
     )
 
 
-def inverse_trade_fills(fills: DataFrame) -> DataFrame:
-    """Inverse ``Trade`` fills that can belong to an order."""
-    return fills.filter(inverse_trade_fills_condition())
+def inverse_trade_fills(fills: DataFrame, exec_type: str = "Trade") -> DataFrame:
+    """Inverse fills of one execution type that can belong to an order."""
+    return fills.filter(inverse_trade_fills_condition(exec_type))
 
 
-def order_rollup(fills: DataFrame) -> DataFrame:
+def order_rollup(fills: DataFrame, exec_type: str = "Trade") -> DataFrame:
     """One row per inverse order: exact decimal sums, times and weighted price parts."""
-    return inverse_trade_fills(fills).groupBy(*ORDER_KEY).agg(
+    return inverse_trade_fills(fills, exec_type).groupBy(*ORDER_KEY).agg(
         F.sum("closed_size").alias("_closed"),
         F.sum("exec_fee").alias("_fee"),
         F.sum("exec_qty").alias("_qty"),
@@ -60,8 +60,8 @@ def _as_double(c: str) -> F.Column:
     return F.col(c).cast(T.DoubleType())
 
 
-def inverse_orders(executions: DataFrame) -> DataFrame:
-    r = order_rollup(supported_fills(executions))
+def inverse_orders(executions: DataFrame, exec_type: str = "Trade") -> DataFrame:
+    r = order_rollup(supported_fills(executions), exec_type)
     return r.select(
         *ORDER_KEY,
         _as_double("_closed").alias("closed_size"),
@@ -78,8 +78,8 @@ def weighted_exec_price(executions: DataFrame) -> DataFrame:
     return r.select(*ORDER_KEY, F.col("_price").alias("exec_price"))
 
 
-def orders_with_price(executions: DataFrame) -> DataFrame:
-    r = order_rollup(supported_fills(executions))
+def orders_with_price(executions: DataFrame, exec_type: str = "Trade") -> DataFrame:
+    r = order_rollup(supported_fills(executions), exec_type)
     return r.select(
         *ORDER_KEY,
         _as_double("_closed").alias("closed_size"),

@@ -31,9 +31,13 @@ def pnl_for_open_positions(records: DataFrame, snapshots: DataFrame) -> DataFram
     ).select("pnl_id", "account_id", "contract_type", "symbol", "closed_pnl", "created_at")
 
 
-def pnl_union(records: DataFrame, fields: tuple[str, ...] = EXTRA_FIELDS) -> DataFrame:
-    """All records in one table; the named keys of ``extra`` become columns by name."""
+def pnl_union(
+    records: DataFrame, fields: tuple[str, ...] = EXTRA_FIELDS, symbols: list[str] | None = None
+) -> DataFrame:
+    """All records, or those of ``symbols``, in one table; the named keys of ``extra`` become columns."""
     cur = current_pnl(records)
+    if symbols is not None:
+        cur = cur.filter(F.col("symbol").isin(symbols))
     extras = [F.try_element_at(F.col("extra"), F.lit(k)).alias(k) for k in fields]
     return cur.select("pnl_id", "account_id", "symbol", "closed_pnl", "created_at", *extras)
 
