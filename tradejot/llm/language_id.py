@@ -163,6 +163,8 @@ def identify_language(text: Column, network: ByteNetwork) -> Column:
                 {"lang": np.array(network.classes, object)[best], "score": sums.max(1) / np.maximum(sums.sum(1), 1e-9)}
             )
 
+    # Marked so that a filter on the answer doesn't make Spark run the network twice.
+    predict = predict.asNondeterministic()
     nothing = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     if not network.classes:
         return nothing
