@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 #: How the texts are split before encoding; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _INNER_SPACE = re.compile(r"\s \s|\s \Z")
-_KEPT = 1_000_000  # words remembered by a worker at most
+_KEPT = 150_000  # words and pieces that a worker remembers at most, of each
+_PAIRS = 500_000  # the same for token pairs; most texts use fewer
 _WORD = 64  # longer ones are not remembered
 
 
@@ -42,35 +43,58 @@ def multilingual_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 
 class PrefixEncoder:
-    """Encodes byte strings with the tokens of ``ranks``; lower ranks merge first."""
+    """Encodes byte strings with the tokens of ``ranks``; lower ranks merge first.
+
+    ``parts`` has the two tokens that BPE merges into each longer token. Ranks
+    must rise from parts to wholes, as those of trained vocabularies do.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self._pieces: dict[bytes, bytes] = {}
         self._after: defaultdict[bytes, dict[bytes, bool]] = defaultdict(dict)
+        self._pairs = 0
+        self.parts: dict[bytes, tuple[bytes, bytes]] = {}
+        for token in sorted(ranks, key=ranks.get):
+            for i in range(1, len(token)):
+                left, right = token[:i], token[i:]
+                if self._made(left) and self._made(right) and self._apart(left, right, ranks[token]):
+                    self.parts[token] = left, right
+                    break
+
+    def _made(self, token: bytes) -> bool:
+        """Whether BPE can arrive at this token by merging bytes."""
+        return token in self.parts or len(token) == 1 and token in self.ranks
+
+    def _apart(self, left: bytes, right: bytes, before: int) -> bool:
+        """Whether BPE forms both of these neighbours before it merges anything across their border.
+
+        Only merges of ranks under ``before`` count. The merges that made the
+        two are undone, the latest first: the one of higher rank, and among
+        equals the one on the right. At every step a merge across the border
+        would have had to come later than the one just undone.
+        """
+        rank, parts, none = self.ranks.get, self.parts, len(self.ranks)
+        while rank(left + right, none) >= before:
+            own = rank(left) if left in parts else -1
+            other = rank(right) if right in parts else -1
+            if own == other == -1:
+                return True
+            if own > other:
+                before, left = own, parts[left][1]
+            else:
+                before, right = other + 1, parts[right][0]
+        return False
 
     def _compatible(self, left: bytes, right: bytes) -> bool:
-        """Whether plain BPE leaves these two tokens side by side; at a start, ``left`` is empty.
-
-        Neighbours of lowest rank merge first, the leftmost among equals. The
-        first merge across the border decides.
-        """
-        data, rank, none = left + right, self.ranks.get, len(self.ranks)
-        parts, border = [data[i : i + 1] for i in range(len(data))], len(left)
-        ranks = [rank(data[i : i + 2], none) for i in range(len(data) - 1)]
-        while ranks and (best := min(ranks)) < none:
-            at = ranks.index(best)
-            if at == border - 1:
-                break
-            border -= at < border
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank(parts[at - 1] + parts[at], none)
-            if at < len(ranks):
-                ranks[at] = rank(parts[at] + parts[at + 1], none)
-        known = self._after[left][right] = parts == ([left, right] if left else [right]) and (not ranks or min(ranks) == none)
+        """Whether plain BPE leaves these two tokens side by side; at a start, ``left`` is empty."""
+        self._pairs += 1
+        if self._pairs > _PAIRS:
+            self._after.clear()
+            self._pairs = 1
+        known = self._made(right) and (not left or self._apart(left, right, len(self.ranks)))
+        self._after[left][right] = known
         return known
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
