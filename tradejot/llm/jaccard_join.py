@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradejot.llm.tables import connected_components, stored
-from tradejot.llm.text_hash import mix, shingle_set, texts
+from tradejot.llm.text_hash import mix, shingle_set, small_batches, texts
 
 _RANGES = 64
 _COMMON = 256  # prefixes that hold a shingle, from which on it is indexed in pairs
@@ -70,7 +70,7 @@ def _digests(words: int, percent: int):
     """(id, size, two hashes of the set, its prefix, its counts by hash range) of each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(text, words) for text in texts(batch["text"])]
             marks = [(mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) for s in sets]
             counts = [np.bincount((s & np.uint64(_RANGES - 1)).astype(np.int64), minlength=_RANGES) for s in sets]
@@ -92,7 +92,7 @@ def _entries(percent: int):
     """(entry, id) of each set from its repeated prefix shingles ``rare`` and ``common``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found, counts = [], np.zeros(len(batch), np.int64)
             columns = (batch[c].to_pylist() for c in ("size", "rare", "common"))
             for i, (size, rare, common) in enumerate(zip(*columns, strict=True)):
@@ -209,7 +209,7 @@ def _shingles(words: int):
     """The whole shingle set of each text, as bytes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = pa.array([shingle_set(text, words).tobytes() for text in texts(batch["text"])], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in ("component", "id", "size", "counts")), sets],

@@ -19,7 +19,7 @@ from tradejot.operators.ranking import top_n_per_key
 
 _WINDOW = 128
 _WIDTHS = (2, 3, 4)
-_BATCH = 1024
+_BATCH = 256
 
 
 class ByteNetwork:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradejot.llm.tables import stored
-from tradejot.llm.text_hash import Prefixes, mix, texts
+from tradejot.llm.text_hash import Prefixes, mix, small_batches, texts
 
 _BLOCK = 1 << 20
 _WIDTH = 256  # a stretch is stored as first window * _WIDTH + number of windows
@@ -64,7 +64,7 @@ def _column(parts: list[np.ndarray], kind: type) -> np.ndarray:
 
 def _anchor_rows(window: int, anchor: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found: tuple[list, ...] = ([], [], [])
             counts = np.zeros(len(batch), np.int64)
             for i, text in enumerate(texts(batch["text"])):
@@ -86,7 +86,7 @@ def _window_rows(window: int):
     """(id, ver, hash, start) of every window in the stretches of the column ``unsure``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             places = batch["unsure"].to_pylist()
             hashes, starts, counts = [], [], np.zeros(len(batch), np.int64)
             for i, text in enumerate(texts(batch["text"])):
@@ -119,7 +119,7 @@ def _cut(text_col: str, window: int):
     """Turn the found places of each text into merged spans and the bytes outside them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             spans, kept = [], []
             found = zip(texts(batch["doc"].field(text_col)), batch["whole"].to_pylist(), batch["single"].to_pylist(), strict=True)
             for text, whole, single in found:

@@ -57,6 +57,13 @@ class Prefixes:
         return (self.sums[length:] - self.sums[:-length]) * self.inverse[: len(self.sums) - length]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Cut batches, without copies, so that what is derived from their texts stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def texts(column: pa.Array) -> Iterator[np.ndarray]:
     """The bytes of each value of a string or binary column, without copies; null is empty."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
