@@ -60,6 +60,21 @@ def test_quality_of_held_out_documents(spark, sf_dir):
     assert np.mean([r.keep == (r.label == 1) for r in scored]) > 0.95
 
 
+def test_views_teach_each_other_on_all_documents(spark):
+    rng = random.Random(3)
+    good = lambda: " ".join("".join(rng.choice("abcdeinorst") for _ in range(rng.randint(2, 8))) for _ in range(30))
+    bad = lambda: "".join(rng.choice("0123456789#$%&") for _ in range(150))
+    rows = [(text(), source, label) for _ in range(100) for text, source, label in ((good, "a", 1), (bad, "b", 0))]
+    rows += [(text(), source, None) for _ in range(200) for text, source in ((good, "c"), (bad, "d"))]
+    table = lambda found: spark.createDataFrame(found, "text string, source string, label int")
+    copied = table(rows).filter("label is null").orderBy(F.xxhash64("text")).first()
+    docs = table(rows + [(copied.text, "e", None)] * 4000)
+    model = quality_classifier.co_train(docs, F.col("label"), ["source"])
+    scored = quality_classifier.score_quality(table([("", "c", None), ("", "d", None)]), model, ["source"]).collect()
+    by_source = {r.source: r.by_metadata for r in scored}
+    assert by_source["c"] > 0.9 and by_source["d"] < 0.1
+
+
 def test_mix_comes_near_its_targets(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").unionByName(
         spark.createDataFrame([(-1, None, "en", None, 0), (-2, "one two", "en", None, 0), (-3, "", "en", "none", 0)], "doc_id long, text string, lang string, source string, n_chars long")

@@ -1,22 +1,27 @@
 """Judge the quality of documents by co-training two views.
 
-One classifier sees the text, the other only the metadata. Each labels the
-documents it is sure of for the other, over some rounds. Their calibrated
-answers are then combined and every document is scored.
+One classifier sees the text, the other only the metadata. Over some rounds
+each scores all unlabelled documents, and the ones it is sure of teach the
+other. Only the rows that a fit takes are bounded: a sample of distinct texts,
+drawn anew each round. The calibrated answers are then combined and every
+document is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tradejot.llm.tables import stored
 from tradejot.llm.text_hash import word_hashes
 
 _BUCKETS = 256
+_VIEWS = ["_text_view", "_metadata_view"]
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -40,13 +45,18 @@ def text_features(text: bytes) -> np.ndarray:
     return np.concatenate((own, np.sqrt(pairs / size)))
 
 
+@lru_cache(1 << 16)
+def _bucket(value: str) -> int:
+    return int(pd.util.hash_array(np.array([value], object))[0] % _BUCKETS)
+
+
 def metadata_features(values: tuple) -> np.ndarray:
     """Hashed names and values; numbers count by their magnitude."""
     found = np.zeros(_BUCKETS)
     for i, value in enumerate(values):
         if isinstance(value, (int, float, np.number)) and value == value:
             value = int(np.log2(abs(value) + 1))
-        found[int(pd.util.hash_array(np.array([f"{i}={value}"], object))[0] % _BUCKETS)] += 1
+        found[_bucket(f"{i}={value}")] += 1
     return found
 
 
@@ -76,29 +86,12 @@ class Logistic:
 
 
 class CoTrained:
-    """The two views after their rounds, and how their answers combine."""
-
-    def __init__(self, views: list[np.ndarray], label: np.ndarray, rounds: int = 3, sure: float = 0.97, most: int = 500):
-        known = np.flatnonzero(label >= 0)
-        held = known[::4]  # kept from both views, to calibrate and combine them
-        taught = [label.copy(), label.copy()]
-        for own in taught:
-            own[held] = -1
-        free = np.setdiff1d(np.flatnonzero(label < 0), held)
-        for step in range(rounds + 1):
-            self.models = [Logistic(10.0).fit(x[y >= 0], y[y >= 0]) for x, y in zip(views, taught, strict=True)]
-            if step == rounds:
-                break
-            for view, model in enumerate(self.models):
-                other = taught[1 - view]
-                open_ = free[other[free] < 0]
-                logit = model.logit(views[view][open_])
-                chosen = np.argsort(-np.abs(logit), kind="stable")[:most]
-                chosen = chosen[np.abs(logit[chosen]) >= np.log(sure / (1 - sure))]
-                other[open_[chosen]] = logit[chosen] > 0
-        calibrated = [Logistic(1.0).fit(m.logit(x[held])[:, None], label[held]) for m, x in zip(self.models, views, strict=True)]
-        self.calibrated = calibrated
-        self.combined = Logistic(1.0).fit(self._answers([x[held] for x in views]), label[held])
+    """The models of the two views, and how their answers combine on documents that taught neither."""
+
+    def __init__(self, models: list[Logistic], views: list[np.ndarray], label: np.ndarray):
+        self.models = models
+        self.calibrated = [Logistic(1.0).fit(m.logit(x)[:, None], label) for m, x in zip(models, views, strict=True)]
+        self.combined = Logistic(1.0).fit(self._answers(views), label)
 
     def _answers(self, views: list[np.ndarray]) -> np.ndarray:
         raw = (m.logit(x)[:, None] for m, x in zip(self.models, views, strict=True))
@@ -110,27 +103,94 @@ class CoTrained:
         return 1 / (1 + np.exp(-np.column_stack((answers, self.combined.logit(answers)))))
 
 
+def _described(docs: DataFrame, metadata: list[str], text_col: str) -> DataFrame:
+    """Add the features of both views as bytes; a null text counts as empty."""
+
+    @F.pandas_udf(f"{_VIEWS[0]} binary, {_VIEWS[1]} binary")
+    def describe(parts: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+        for text, values in parts:
+            values = values.astype(object).where(values.notna(), None).itertuples(index=False, name=None)
+            found = [text_features((x or "").encode()) for x in text], map(metadata_features, values)
+            yield pd.DataFrame({name: [x.astype(np.float32).tobytes() for x in own] for name, own in zip(_VIEWS, found, strict=True)})
+
+    described = docs.withColumn("_views", describe(text_col, F.struct(*metadata)))
+    return described.withColumns({name: F.col("_views")[name] for name in _VIEWS}).drop("_views")
+
+
+def _matrix(view: Iterable[bytes]) -> np.ndarray:
+    return np.stack([np.frombuffer(x, np.float32) for x in view]).astype(np.float64)
+
+
+def _drawn(rows: DataFrame, most: int, seed: int, columns: list[str]) -> list[Row]:
+    """``_draw``, ``_label`` and ``columns`` of at most so many distinct texts, drawn by a hash of ``_draw``."""
+    part = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_draw"), 48)
+    upto, found = -1, 0
+    for upto, count in sorted(rows.select("_draw").distinct().groupBy(part).count().collect()):
+        found += count
+        if found >= most:
+            break
+    texts = rows.filter(part <= upto).groupBy("_draw", part.alias("_part")).agg(F.min(F.struct("_label", *columns)).alias("_row"))
+    return sorted(texts.select("_part", "_draw", "_row.*").collect(), key=lambda r: (r["_part"], r["_draw"]))[:most]
+
+
+def _learn(docs: DataFrame, labelled: int, taught: int, rounds: int = 3, sure: float = 0.97) -> CoTrained | None:
+    """Co-train on stored rows of ``_draw`` (a hash of the text), ``_label`` and both views."""
+    docs = docs.filter("_draw is not null")
+    known = _drawn(docs.filter("_label in (0, 1)"), labelled, 0, _VIEWS)
+    label, held = np.array([r["_label"] for r in known]), np.arange(len(known)) % 4 == 0
+    if min(len(set(label[held].tolist())), len(set(label[~held].tolist()))) < 2:
+        return None
+    views, texts = [_matrix(r[name] for r in known) for name in _VIEWS], np.array([r["_draw"] for r in known])
+
+    def taught_by(teacher: Logistic, view: str) -> Column:
+        """The label that the teacher is sure of, else -1. Texts of the labelled sample are left alone."""
+
+        @F.pandas_udf("int")
+        def answer(draw: pd.Series, own: pd.Series) -> pd.Series:
+            logit = teacher.logit(_matrix(own))
+            clear = (np.abs(logit) >= np.log(sure / (1 - sure))) & ~np.isin(draw, texts)
+            return pd.Series(np.where(clear, logit > 0, -1))
+
+        return answer("_draw", view)
+
+    free = docs.filter("_label is null").drop("_label")
+    models = [Logistic(10.0).fit(x[~held], label[~held]) for x in views]
+    for step in range(rounds):
+        before, models = models, []
+        for own, name in enumerate(_VIEWS):
+            lessons = free.withColumn("_label", taught_by(before[1 - own], _VIEWS[1 - own])).filter("_label >= 0")
+            rows = _drawn(lessons, taught, step + 1, [name])
+            x = np.concatenate([views[own][~held], *([_matrix(r[name] for r in rows)] if rows else [])])
+            models.append(Logistic(10.0).fit(x, np.append(label[~held], [r["_label"] for r in rows])))
+    return CoTrained(models, [x[held] for x in views], label[held])
+
+
+def _draw(text_col: str) -> Column:
+    return F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)).alias("_draw")
+
+
 def co_train(
-    docs: DataFrame, label: Column, metadata: list[str], text_col: str = "text", labelled: int = 3000, unlabelled: int = 3000
+    docs: DataFrame, label: Column, metadata: list[str], text_col: str = "text", labelled: int = 3000, taught: int = 3000
 ) -> CoTrained | None:
-    """Train on at most so many labelled (0 or 1) and unlabelled documents, drawn by a hash of the text.
+    """Train on labelled documents (0 or 1) and on all that have no label (null).
 
-    Returns None unless both labels are among them, often enough to calibrate (8 labelled documents).
+    A fit takes at most ``labelled`` labelled texts and ``taught`` of those that
+    the other view is sure of. Returns None unless both labels are among the
+    labelled ones, often enough to calibrate (8 labelled texts).
     """
-    columns = [F.col(text_col).alias("text"), F.struct(*metadata).alias("metadata"), label.cast("int").alias("label")]
-    docs = docs.select(*columns, F.xxhash64(text_col).alias("draw")).filter("text is not null")
-    parts = [docs.filter(c).orderBy("draw").limit(n) for c, n in (("label in (0, 1)", labelled), ("label is null", unlabelled))]
-    views, answers = ([], []), []
-    for part in parts:
-        for row in part.toLocalIterator():
-            views[0].append(text_features(row.text.encode()))
-            views[1].append(metadata_features(tuple(row.metadata)))
-            answers.append(-1 if row.label is None else row.label)
-    answers = np.array(answers)
-    known = answers[answers >= 0]
-    if min(len(set(known[::4].tolist())), len(set(np.delete(known, np.s_[::4]).tolist()))) < 2:
-        return None
-    return CoTrained([np.stack(x) for x in views], answers)
+    docs = _described(docs.withColumn("_label", label.cast("int")), metadata, text_col)
+    return _learn(stored(docs.select(_draw(text_col), "_label", *_VIEWS), "quality-views"), labelled, taught)
+
+
+def _scored(described: DataFrame, model: CoTrained) -> DataFrame:
+    names = ["by_text", "by_metadata", "quality"]
+
+    @F.pandas_udf("by_text double, by_metadata double, quality double")
+    def score(text: pd.Series, metadata: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(model.probability([_matrix(text), _matrix(metadata)]), columns=names)
+
+    scored = described.withColumn("_scored", score(*_VIEWS)).withColumns({n: F.col("_scored")[n] for n in names})
+    return scored.withColumn("keep", F.col("quality") >= 0.5).drop("_scored", *_VIEWS)
 
 
 def score_quality(docs: DataFrame, model: CoTrained, metadata: list[str], text_col: str = "text") -> DataFrame:
@@ -138,27 +198,16 @@ def score_quality(docs: DataFrame, model: CoTrained, metadata: list[str], text_c
 
     A null text counts as empty. Existing columns of these names are replaced.
     """
-
-    @F.pandas_udf("by_text double, by_metadata double, quality double")
-    def score(parts: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        for text, values in parts:
-            views = [
-                np.stack([text_features((x or "").encode()) for x in text]),
-                np.stack([metadata_features(x) for x in values.astype(object).where(values.notna(), None).itertuples(index=False, name=None)]),
-            ]
-            yield pd.DataFrame(model.probability(views), columns=["by_text", "by_metadata", "quality"])
-
-    scored = docs.withColumn("_scored", score(text_col, F.struct(*metadata)))
-    names = ("by_text", "by_metadata", "quality")
-    return scored.withColumns({n: F.col("_scored")[n] for n in names}).withColumn("keep", F.col("quality") >= 0.5).drop("_scored")
+    return _scored(_described(docs, metadata, text_col), model)
 
 
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document, learning from ``labels``."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    labels = spark.read.parquet(f"{tables}/labels.parquet").select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label"))
-    metadata = ["lang", "source", "n_chars"]
-    model = co_train(docs.join(labels, F.col("doc_id") == F.col("_id"), "left"), F.col("_label"), metadata)
+    labels = spark.read.parquet(f"{tables}/labels.parquet").groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").cast("int").alias("_label"))
+    described = _described(docs, ["lang", "source", "n_chars"], "text").select("doc_id", _draw("text"), *_VIEWS)
+    described = stored(described.join(labels, F.col("doc_id") == F.col("_id"), "left").drop("_id"), "quality-views")
+    model = _learn(described, labelled=3000, taught=3000)
     if model is None:
         raise ValueError("labels must hold documents of both qualities")
-    return score_quality(docs, model, metadata).select("doc_id", "by_text", "by_metadata", "quality", "keep")
+    return _scored(described, model).select("doc_id", "by_text", "by_metadata", "quality", "keep")
