@@ -36,6 +36,19 @@ def test_finds_the_best(spark, size):
     assert got == want
 
 
+def test_repeated_query_rows(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(60)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    repeated = spark.createDataFrame([rows[0]] * 3 + rows, once.schema).repartition(4)
+    other = spark.createDataFrame([(0, [-x for x in rows[0][1]])], once.schema)
+    for search in (nearest, top_products):
+        want = sorted(search(once, F.col("vec_id") == 0).collect())
+        assert len(want) == 5 and sorted(search(repeated, F.col("vec_id") == 0).collect()) == want
+        both = search(repeated.union(other), F.col("vec_id") == 0).collect()
+        assert len(both) == 10 and set(want) <= set(both)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (50, [2.0, 1.0])], "vec_id long, embedding array<double>")
     for search in (nearest, top_products):

@@ -53,7 +53,8 @@ def _answers(search: Search, k: int, kind: type):
 
         def found() -> pa.RecordBatch:
             query, ids, score = held
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[query], ids, score)], ["query_id", "vec_id", "score"])
+            columns = {"query_block": np.full(len(query), block), "query": query, "query_id": query_ids[query], "vec_id": ids, "score": score}
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -86,27 +87,28 @@ def best_matches(
     """``(query_id, rank, vec_id, score)`` of the ``k`` best answers of each query.
 
     ``search`` finds the answers within one block. Only vectors of equal length
-    are compared; a query is never its own answer.
+    are compared; a query is never its own answer. A repeated query row is
+    searched once; different vectors under one id are queries of their own.
     """
     spark = vectors.sparkSession
     lanes = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     packed = "size int, ids binary, data binary"
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
     rows = rows.filter("id is not null")
-    queries = rows.filter("asks").drop("asks")
+    queries = rows.filter("asks").drop("asks").distinct()
     count = -(-queries.count() // _QUERIES) or 1
     queries = (
         queries.repartition(count)
         .mapInArrow(_packed, packed)
         .withColumnsRenamed({"ids": "query_ids", "data": "queries"})
-        .withColumn("query_block", F.xxhash64("query_ids"))
+        .withColumn("query_block", F.xxhash64("query_ids", "queries"))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     blocks = rows.drop("asks").mapInArrow(_packed, packed).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     found = (
         blocks.join(queries.hint("shuffle_hash"), ["lane", "size"])
         .sortWithinPartitions("query_block")
-        .mapInArrow(_answers(search, k, np.int64 if score_type == "bigint" else np.float64), f"query_id bigint, vec_id bigint, score {score_type}")
+        .mapInArrow(_answers(search, k, np.int64 if score_type == "bigint" else np.float64), f"query_block bigint, query bigint, query_id bigint, vec_id bigint, score {score_type}")
     )
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    order = Window.partitionBy("query_block", "query").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
