@@ -25,9 +25,16 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near duplicates."""
-    groups = similar_groups(docs, words=5, percent=80)
-    return docs.join(groups.filter("id <> component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, of the smallest id, of each group of near duplicates.
+
+    Rows are told apart by their place in the files that ``docs`` is read from,
+    since ids may be null or repeated.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    groups = similar_groups(rows, words=5, percent=80, id_col="_row").withColumnRenamed("id", "_row")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(smallest.alias("_kept"))
+    return rows.join(kept.select("_kept._row").hint("shuffle_hash"), "_row", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

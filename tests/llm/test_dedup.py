@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import one_of_similar, without_repeats
 from tradejot.llm import jaccard_join
 from tradejot.llm.suffix_dedup import remove_repeats
 
@@ -77,6 +78,19 @@ def test_groups_near_copies(spark, monkeypatch, common, block, percent, words):
     assert got == _groups(rows, words, percent)
 
 
+def test_one_copy_survives_both_dedup_stages(spark, tmp_path):
+    rng = random.Random(2)
+    a, b, c, d = (" ".join(str(rng.random()) for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c + " end"), (3, d), (4, None), (4, "")]
+    docs = spark.createDataFrame([(*row, "en", "web", 0) for row in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents")
+    one_of_similar(spark, spark.read.parquet(f"{tmp_path}/documents"), "").write.parquet(f"{tmp_path}/kept")
+    kept = spark.read.parquet(f"{tmp_path}/kept")
+    assert kept.count() == 6
+    left = without_repeats(spark, kept, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, b), (1, a), (2, c), (3, d)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(empty).count() == 0
