@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradejot.operators import pages as pg
 from tradejot.operators.fills import supported_fills
-from tradejot.plans import derivatives, fields, journal, reports, sources, spot
+from tradejot.plans import derivatives, fields, history, journal, reports, sources, spot
 from tradejot.sources.tables import read_table
 
 
@@ -93,7 +93,7 @@ def _plan(df) -> str:
 def _batch_jobs():
     """Every batch job of the plan modules: public functions of (spark, root)."""
     jobs = []
-    for module in (derivatives, fields, journal, reports, sources, spot):
+    for module in (derivatives, fields, history, journal, reports, sources, spot):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -73,3 +73,21 @@ def parse_iso_utc(text: Column) -> Column:
         F.coalesce(text.rlike(ISO_UTC_PATTERN), F.lit(False)),
         F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSZ")),
     )
+
+
+# ISO-8601: a date, or date and time with optional seconds, fraction and offset.
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T(\d{2}:\d{2})(:(\d{2})([.,](\d{1,9}))?)?(Z|([+-]\d{2})(:?(\d{2}))?)?)?\z"
+
+
+def parse_iso_instant(text: Column) -> Column:
+    """ISO-8601 text → TIMESTAMP: a bare date is midnight, a time without an offset is UTC; other text gives null."""
+
+    def part(group: int, default: str) -> Column:
+        found = F.regexp_extract(text, ISO_PATTERN, group)
+        return F.when(found == "", default).otherwise(found)
+
+    fraction = F.rpad(F.substring(F.regexp_extract(text, ISO_PATTERN, 7), 1, 6), 6, "0")
+    normal = F.concat(
+        part(1, ""), F.lit(" "), part(3, "00:00"), F.lit(":"), part(5, "00"), F.lit("."), fraction, part(9, "+00"), part(11, "00")
+    )
+    return F.when(F.coalesce(text.rlike(ISO_PATTERN), F.lit(False)), F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSZ")))

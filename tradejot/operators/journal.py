@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradejot.functions.numbers import round_half_up
+from tradejot.functions.numbers import round_half_up, trim_space
 from tradejot.functions.records import derivatives_state_key, side_label, spot_state_key
 from tradejot.functions.times import utc_iso_of_epoch, utc_iso_of_ts
 from tradejot.operators.orders import latest_opening_trade_of, opening_trades_of
@@ -49,6 +49,7 @@ def derivatives_entries_of(
         F.lit(exchange).alias("exchange"),
         derivatives_state_key(F.col("symbol")).alias("state_key"),
         record.alias("record"),
+        "tie",
     )
 
 
@@ -137,6 +138,32 @@ def unified_journal(executions: DataFrame, snapshots: DataFrame, fills: DataFram
     return d.unionByName(s)
 
 
+def logged_trades(decoded: DataFrame) -> DataFrame:
+    """What identifies a logged trade on a decoded journal page, once each; nulls identify none."""
+    exchange = F.lower(trim_space(F.col("exchange")))
+    return decoded.select("account_id", "asset", "entry_date", exchange.alias("_exchange")).dropna().distinct()
+
+
+def missing_entries(executions: DataFrame, fills: DataFrame, decoded: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every opening trade of both venues' history that the journal lacks, as an entry with its ``trade_ref``.
+
+    Unlike a poll, which logs the latest trade of an instrument, this takes them
+    all, whether a position is still open or not.
+    """
+    opened = derivatives_entries_of(opening_trades_of(supported_fills(executions)))
+    bought = spot_entries_of(spot_orders(fills).filter("side = 'BUY'"))
+    trades = opened.select(*ENTRY_COLUMNS, F.col("tie").cast("string").alias("trade_ref")).unionByName(
+        bought.select(*ENTRY_COLUMNS, F.col("order_id").alias("trade_ref"))
+    )
+    trades = trades.withColumn("_exchange", F.lower("exchange")).join(
+        logged_trades(decoded), ["account_id", "asset", "entry_date", "_exchange"], "left_anti"
+    )
+    known = accounts.select("account_id", F.col("journal_database_id").alias("database_id"))
+    return trades.join(known, "account_id").select(
+        "account_id", "exchange", "asset", "trade_ref", "side", "entry_date", "database_id", "name", "entry_price", "market"
+    )
+
+
 VENUES = ("derivatives", "spot")
 
 

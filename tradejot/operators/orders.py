@@ -29,10 +29,10 @@ ORDER_KEY = ["account_id", "symbol", "cross_seq", "side"]
 TRADE_KEY = ["account_id", "contract_type", "symbol"]
 
 
-def inverse_trade_fills_condition(exec_type: str = "Trade") -> F.Column:
+def inverse_trade_fills_condition(*exec_types: str) -> F.Column:
     return (
         (F.col("contract_type") == "inverse")
-        & (F.col("exec_type") == exec_type)
+        & F.col("exec_type").isin(*(exec_types or ("Trade",)))
         & F.col("side").isNotNull()
         & F.col("cross_seq").isNotNull()
     )
@@ -45,7 +45,11 @@ def inverse_trade_fills(fills: DataFrame, exec_type: str = "Trade") -> DataFrame
 
 def order_rollup(fills: DataFrame, exec_type: str = "Trade") -> DataFrame:
     """One row per inverse order: exact decimal sums, times and weighted price parts."""
-    return inverse_trade_fills(fills, exec_type).groupBy(*ORDER_KEY).agg(
+    return _rolled_up(inverse_trade_fills(fills, exec_type), ORDER_KEY)
+
+
+def _rolled_up(fills: DataFrame, key: list[str]) -> DataFrame:
+    return fills.groupBy(*key).agg(
         F.sum("closed_size").alias("_closed"),
         F.sum("exec_fee").alias("_fee"),
         F.sum("exec_qty").alias("_qty"),
@@ -79,9 +83,12 @@ def weighted_exec_price(executions: DataFrame) -> DataFrame:
 
 
 def orders_with_price(executions: DataFrame, exec_type: str = "Trade") -> DataFrame:
-    r = order_rollup(supported_fills(executions), exec_type)
-    return r.select(
-        *ORDER_KEY,
+    return _priced(order_rollup(supported_fills(executions), exec_type), ORDER_KEY)
+
+
+def _priced(rollup: DataFrame, key: list[str]) -> DataFrame:
+    return rollup.select(
+        *key,
         _as_double("_closed").alias("closed_size"),
         _as_double("_fee").alias("exec_fee"),
         _as_double("_qty").alias("exec_qty"),
@@ -91,6 +98,13 @@ def orders_with_price(executions: DataFrame, exec_type: str = "Trade") -> DataFr
     )
 
 
+def orders_by_exec_type(executions: DataFrame, exec_types: list[str]) -> DataFrame:
+    """Inverse orders of the given execution types, each type rolled up on its own."""
+    fills = supported_fills(executions).filter(inverse_trade_fills_condition(*exec_types))
+    key = ["account_id", "exec_type", "symbol", "cross_seq", "side"]
+    return _priced(_rolled_up(fills, key), key)
+
+
 def opening_orders_of(fills: DataFrame) -> DataFrame:
     """Inverse orders whose closed size sums to exactly 0 (a HAVING filter)."""
     return order_rollup(fills).filter(F.col("_closed") == 0)

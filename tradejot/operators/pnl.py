@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradejot.functions.numbers import round_half_up
 from tradejot.functions.times import utc_date_of_epoch, utc_iso_of_epoch
 from tradejot.operators.positions import open_instruments
-from tradejot.operators.ranking import latest_per_key
+from tradejot.operators.ranking import latest_per_key, running
 
 # Keys of the varying part of a record that become columns when stacking.
 EXTRA_FIELDS = ("user_id", "exec_type", "trade_time", "note")
@@ -64,3 +64,20 @@ def closed_trade_journal(records: DataFrame, market: str = "Cryptocurrency", exc
         F.lit(market).alias("market"),
         F.lit(exchange).alias("exchange"),
     )
+
+
+def closed_pnl_curve(records: DataFrame, symbols: str | list[str]) -> DataFrame:
+    """Each record of one symbol, or of a list, with its position's running result and drawdown.
+
+    The drawdown is how far the running result stands below its highest value
+    so far, or below 0 if it was never above. Amounts stay in the coin for inverse
+    contracts. A null result adds nothing.
+    """
+    if not isinstance(symbols, (str, list, tuple)) or not all(isinstance(s, str) for s in symbols):
+        raise TypeError("symbols must be one symbol or a list of symbols")
+    chosen = current_pnl(records).filter(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
+    columns = ["pnl_id", "account_id", "contract_type", "symbol", "created_at", "closed_pnl"]
+    position, order = columns[1:4], [F.col("created_at").asc(), F.col("pnl_id").asc()]
+    curve = running(chosen.select(*columns), position, order, {"running_pnl": ("sum", F.coalesce("closed_pnl", F.lit(0.0)))})
+    curve = running(curve, position, order, {"_best": ("max", F.greatest("running_pnl", F.lit(0.0)))})
+    return curve.select(*columns, "running_pnl", (F.col("_best") - F.col("running_pnl")).alias("drawdown"))

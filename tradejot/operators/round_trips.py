@@ -2,17 +2,8 @@
 
 A position is (account_id, contract_type, symbol, direction). A fill opens
 ``exec_qty - closed_size`` in the direction of its side (Buy opens long) and
-closes ``closed_size`` of the opposite direction (a Sell closes long). Only
-what was opened before can be closed: where the closed total runs ahead of the
-opened one, the excess closes something that the history lacks and matches
-nothing.
-
-Laid end to end in fill order, opened quantities form intervals on a quantity
-axis and so do the closed ones without the excess. Every end point of an
-interval ends one match: between the opening and the closing interval that lie
-at or after it. So there are at most as many matches as fills. All quantities
-stay decimals, and running values are computed on range-partitioned slices, so
-that a hot position spreads over many tasks.
+closes ``closed_size`` of the opposite direction (a Sell closes long). See ``matching``
+for how.
 
 The result per pair: quantity, entry and exit time and price, holding time and
 realized result (USDT for usdt_perp, coin for inverse contracts).
@@ -25,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradejot.operators.fills import supported_fills
-from tradejot.operators.ranking import running
+from tradejot.operators.matching import first_in_first_out
 
 POSITION = ["account_id", "contract_type", "symbol", "direction"]
 
@@ -51,33 +42,8 @@ def _legs(fills: DataFrame) -> DataFrame:
 
 
 def round_trip_trades(executions: DataFrame) -> DataFrame:
-    in_time = [F.col("fill_time").asc(), F.col("exec_id").asc()]
-    legs = running(
-        _legs(supported_fills(executions)), POSITION, in_time,
-        {"_opened": ("sum", F.col("opened")), "_closed": ("sum", F.col("closed"))},
-    )
-    ahead = F.col("_closed") - F.col("_opened")
-    legs = running(
-        legs, POSITION, in_time,
-        {"_excess": ("max", ahead), "_excess_before": ("max", ahead - F.col("closed") + F.col("opened"))},
-    )
-    is_open = F.col("opened") > 0
-    excess, before = (F.greatest(F.col(c), F.lit(0)) for c in ("_excess", "_excess_before"))
-    intervals = legs.select(
-        *POSITION, "exec_id", "fill_time", "exec_price", is_open.alias("is_open"),
-        F.when(is_open, F.col("_opened") - F.col("opened")).otherwise(F.col("_closed") - F.col("closed") - before).alias("low"),
-        F.when(is_open, F.col("_opened")).otherwise(F.col("_closed") - excess).alias("high"),
-    ).filter("high > low")
-
-    # Going down the axis, the interval met last on each side is the one at or after a point.
-    own = F.struct("high", "low", "exec_id", "fill_time", "exec_price")
-    met = running(
-        intervals, POSITION, [F.col("high").desc(), F.col("is_open").asc(), F.col("exec_id").asc()],
-        {"o": ("min", F.when(F.col("is_open"), own)), "c": ("min", F.when(~F.col("is_open"), own))},
-    )
-    qty = F.least("o.high", "c.high") - F.greatest("o.low", "c.low")
-    matched = met.filter("o is not null and c is not null").withColumn("qty", qty).filter("qty > 0")
-
+    info = ["exec_id", "fill_time", "exec_price"]
+    matched = first_in_first_out(_legs(supported_fills(executions)), POSITION, ["fill_time", "exec_id"], info)
     entry, exit_ = F.col("o.exec_price").cast(T.DoubleType()), F.col("c.exec_price").cast(T.DoubleType())
     sign = F.when(F.col("direction") == "long", 1.0).otherwise(-1.0)
     gain = F.when(F.col("contract_type") == "inverse", 1.0 / entry - 1.0 / exit_).otherwise(exit_ - entry)

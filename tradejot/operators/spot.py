@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tradejot.functions.numbers import parse_decimal
 from tradejot.functions.times import parse_iso_utc, utc_clock_of_ts, utc_date_of_ts
+from tradejot.operators.matching import first_in_first_out
 from tradejot.operators.ranking import latest_per_key, position_in_order, top_n_per_key
 from tradejot.schemas import AMOUNT, PRICE
 
@@ -163,3 +164,35 @@ def recent_spot_orders(fills: DataFrame, n: int = 5) -> DataFrame:
         "account_id", F.col("rnk").cast("int").alias("rnk"), "order_id", "product_id",
         "trade_date", "price", "size", "first_ts",
     )
+
+
+def spot_realized_gains(fills: DataFrame) -> DataFrame:
+    """What each sale gained over the oldest coins still held, with both sides' commissions.
+
+    One row per SELL fill; the part of a sale that no earlier purchase covers
+    has neither cost nor gain. A null commission counts as 0.
+    """
+    traded = cast_fill_amounts(fills).filter("side in ('BUY', 'SELL') and size > 0")
+    none = F.lit(0).cast(AMOUNT)
+    legs = traded.withColumns({
+        "opened": F.when(F.col("side") == "BUY", F.col("size")).otherwise(none),
+        "closed": F.when(F.col("side") == "SELL", F.col("size")).otherwise(none),
+    })
+    info = ["entry_id", "price", "size", "commission"]
+    matched = first_in_first_out(legs, ["account_id", "product_id"], ["fill_ts", "entry_id"], info)
+
+    def number(column: str) -> F.Column:
+        return F.coalesce(F.col(column).cast(T.DoubleType()), F.lit(0.0))
+
+    def value(side: str, sign: int) -> F.Column:
+        share = number(f"{side}.commission") / number(f"{side}.size")
+        return number("qty") * (number(f"{side}.price") + sign * share)
+
+    sums = matched.groupBy(F.col("c.entry_id").alias("entry_id")).agg(
+        F.sum("qty").alias("matched"), F.sum(value("o", 1)).alias("cost"), F.sum(value("c", -1)).alias("proceeds")
+    )
+    return traded.filter("side = 'SELL'").join(sums, "entry_id", "left").select(
+        "entry_id", "account_id", "product_id", F.col("fill_ts").alias("sold_at"), "size",
+        F.coalesce(F.col("matched").cast(AMOUNT), none).alias("matched_size"),
+        number("cost").alias("cost"), (number("proceeds") - number("cost")).alias("gain"),
+    )
