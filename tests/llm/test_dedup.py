@@ -95,3 +95,12 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(empty).count() == 0
     assert jaccard_join.similar_groups(empty).count() == 0
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    words = [f"w{i}" for i in range(120)]
+    one, two, other = " ".join(words[:60]), " ".join(words[60:]), " ".join(words[30:90])
+    rows = [(1, one), (1, two), (2, one + " x"), (3, two + " y"), (4, other), (4, other), (None, one), (5, None), (5, "")]
+    table = spark.createDataFrame([(*r, 1, "id") for r in rows], "doc_id long, text string, ver int, component_id string").repartition(3)
+    got = sorted(((r.id, r.component_id) for r in jaccard_join.similar_groups(table).collect()), key=str)
+    assert got == sorted([(1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (4, 4), (None, 1), (5, 5), (5, 5)], key=str)

@@ -67,7 +67,7 @@ def _prefix(hashes: np.ndarray, percent: int) -> int:
 
 
 def _digests(words: int, percent: int):
-    """(id, size, two hashes of the set, its prefix, its counts by hash range) of each text."""
+    """(id, ver, size, two hashes of the set, its prefix, its counts by hash range) of each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -77,12 +77,13 @@ def _digests(words: int, percent: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
+                    batch["ver"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     *(pa.array(np.array([m[k] for m in marks], np.uint64).view(np.int64)) for k in (0, 1)),
                     pa.array([s[: _prefix(s, percent)].view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                     pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts], pa.binary()),
                 ],
-                ["id", "size", "mark", "mark2", "prefix", "counts"],
+                ["id", "ver", "size", "mark", "mark2", "prefix", "counts"],
             )
 
     return rows
@@ -228,29 +229,37 @@ def similar_groups(
     shingles of ``words`` words; a text with fewer words has one shingle, all
     of them. ``component_id`` is the smallest id that links reach, the text's
     own included. A null or wordless text has no shingle and no link. Ids are
-    whole numbers; rows with a null id come back with their size and a null
-    component. Rows that share an id count as one text with several sets.
+    whole numbers; a row with a null id has the component of an equal text, or
+    null. Rows that share an id are one document: what links to one of
+    their texts reaches what links to another.
     """
     if not 50 <= percent <= 100:
         raise ValueError("percent must lie between 50 and 100")
-    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("ver"), text.alias("text"))
     all_sets = stored(
         keyed.mapInArrow(
             _digests(words, percent),
-            "id bigint, size bigint, mark bigint, mark2 bigint, prefix array<bigint>, counts binary",
+            "id bigint, ver bigint, size bigint, mark bigint, mark2 bigint, prefix array<bigint>, counts binary",
         ),
         "shingle-sets",
     )
     marks = ["size", "mark", "mark2"]
-    first = all_sets.filter("size > 0 and id is not null").groupBy(*marks).agg(F.min("id").alias("first"))
-    member = all_sets.select("id", *marks).join(first, marks, "left")
+    known = all_sets.filter("size > 0 and id is not null")
+    # Every distinct set gets a key of its own, and one text stands for it.
+    distinct = stored(
+        known.groupBy(*marks).agg(F.min(F.struct("id", "ver")).alias("first")).select("*", F.monotonically_increasing_id().alias("set")),
+        "distinct-sets",
+    )
+    standing = [*marks, "id", "ver"]
     # Sets of this size or more can differ and still be similar.
     varied = -(-percent // max(100 - percent, 1))
-    sets = (
+    sets = stored(
         all_sets.filter(F.col("size") >= varied)
-        .join(first.withColumnRenamed("first", "id"), ["id", *marks], "left_semi")
-        .dropDuplicates(["id"])
-        .select("id", "size", "prefix", "counts")
+        .join(distinct.select("set", *marks, "first.*"), standing)
+        .dropDuplicates(standing)
+        .select(F.col("set").alias("id"), F.struct("id", "ver").alias("text_of"), "size", "prefix", "counts"),
+        "indexed-sets",
     )
 
     shingle = sets.select("id", "size", F.explode("prefix").alias("shingle"))
@@ -271,16 +280,27 @@ def similar_groups(
     )
     maybe = connected_components(_linked(candidates, "entry", percent, exact=False))
 
+    texts_of = sets.join(maybe.hint("shuffle_hash"), "id").select("text_of.ver", F.col("text_of.id").alias("_text"), "id", "component", "size", "counts")
     whole = (
-        keyed.join(maybe.hint("shuffle_hash"), "id")
-        .join(sets.select("id", "size", "counts").hint("shuffle_hash"), "id")
+        keyed.withColumnRenamed("id", "_text")
+        .join(texts_of.hint("shuffle_hash"), ["_text", "ver"])
+        .dropDuplicates(["_text", "ver"])
         .mapInArrow(_shingles(words), "component bigint, id bigint, size bigint, counts binary, shingles binary")
     )
-    linked = connected_components(_linked(whole, "component", percent, exact=True))
-    groups = member.join(linked.withColumnRenamed("id", "first").hint("shuffle_hash"), "first", "left")
-    return groups.select(
-        "id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id")
-    )
+    links = _linked(whole, "component", percent, exact=True).unionByName(_same_document(known, distinct, marks))
+    linked = connected_components(links).withColumnRenamed("id", "set")
+    own = distinct.join(linked, "set", "left").select(*marks, F.coalesce("component", "set").alias("component"), "first.id")
+    smallest = own.groupBy("component").agg(F.min("id").alias("component_id"))
+    groups = all_sets.select("id", *marks).join(own.drop("id").join(smallest, "component"), marks, "left")
+    return groups.select("id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _same_document(known: DataFrame, distinct: DataFrame, marks: list[str]) -> DataFrame:
+    """Edges between the sets of texts that share an id."""
+    mark = F.struct(*marks)
+    several = known.groupBy("id").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).filter("low <> high").select("id")
+    held = known.join(several, "id").join(distinct.select("set", *marks), marks).select("id", "set")
+    return held.join(held.groupBy("id").agg(F.min("set").alias("b")), "id").select(F.col("set").alias("a"), "b")
 
 
 def _linked(rows: DataFrame, key: str, percent: int, exact: bool) -> DataFrame:

@@ -71,7 +71,7 @@ def mix_sources(
     place = F.when((F.col("_part") > 0) & (F.col("size") > 0), odds / (1 + odds))
 
     def with_sources(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return rows.join(table, F.col(source_col).eqNullSafe(F.col("_source")), "left")
+        return rows.join(table.drop("weight"), F.col(source_col).eqNullSafe(F.col("_source")), "left")
 
     # The words of each slice of the order tell in which slice of a source the sample ends.
     drawn = with_sources(docs.select(id_col, source_col, text_col, "size"), sources).select(

@@ -155,13 +155,13 @@ def remove_repeats(
     if not 0 < window - anchor < _WIDTH - 1:
         raise ValueError("window - anchor must lie between 1 and 254")
     keyed = docs.select(
-        F.col(id_col).cast("bigint").alias("id"), F.hash(text_col).alias("ver"), F.struct("*").alias("doc")
+        F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("ver"), F.struct("*").alias("doc")
     )
     long_texts = keyed.select("id", "ver", F.col(f"doc.{text_col}").alias("text")).filter(F.octet_length("text") >= window)
 
     # First digit: the anchor. Stretches whose anchor is found once are done.
     rows = long_texts.mapInArrow(
-        _anchor_rows(window, anchor), "id bigint, ver int, anchor bigint, stretch bigint, place bigint"
+        _anchor_rows(window, anchor), "id bigint, ver bigint, anchor bigint, stretch bigint, place bigint"
     )
     repeated = rows.groupBy("anchor").count().filter("count > 1").select("anchor")
     rows = stored(rows.join(repeated.hint("shuffle_hash"), "anchor"), "repeated-anchors")
@@ -184,7 +184,7 @@ def remove_repeats(
 
     # Last digit: single windows around the edges of repeats.
     windows = _with_places(long_texts, places.filter(F.size("unsure") > 0).select("id", "ver", "unsure"), "inner").mapInArrow(
-        _window_rows(window), "id bigint, ver int, hash bigint, start bigint"
+        _window_rows(window), "id bigint, ver bigint, hash bigint, start bigint"
     )
     repeated = stored(windows.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-windows")
     single = stored(
