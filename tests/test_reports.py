@@ -105,9 +105,9 @@ def _batch_jobs():
     return jobs
 
 
-# Landed pages keep numbers exactly as written, which needs one Arrow-batched
-# pandas function per page; every other job stays on the JVM.
-PAGE_SCANS = {"scan_positions", "scan_executions", "scan_closed_pnl", "scan_spot_fills"}
+# These keep fields exactly as written, which needs one Arrow-batched pandas
+# function per page; every other job stays on the JVM.
+PAGE_SCANS = {"scan_executions", "scan_closed_pnl"}
 
 
 def test_plans_have_no_cartesian_product_or_python_rows(spark, sf_dir):

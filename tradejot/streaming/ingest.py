@@ -42,7 +42,7 @@ def executions_ingester(fills_path: str, quarantine_path: str):
         batch = batch.persist()
         try:
             write_batch_partition(ld.scan_executions(batch), fills_path, batch_id)
-            bad = ld.checked_pages(batch).filter(F.col("reason").isNotNull())
+            bad = ld.failing_pages(batch)
             write_batch_partition(bad, quarantine_path, batch_id)
         finally:
             batch.unpersist()

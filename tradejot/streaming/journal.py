@@ -164,7 +164,7 @@ class JournalStream:
             earlier = self._read_log("exits", EXITS).filter(F.col("batch_id") < batch_id)
             exits = closed_trade_journal(pnl_from_scan(ld.scan_closed_pnl(batch)))
             write_batch_partition(exits.join(earlier, "pnl_id", "left_anti"), self._log("exits"), batch_id)
-            bad = ld.checked_pages(batch).filter(F.col("reason").isNotNull())
+            bad = ld.failing_pages(batch)
             write_batch_partition(bad, self._log("quarantine"), batch_id)
             accounts = batch.select("account_id").distinct()
             run_ts = batch.agg(F.max("poll_ts")).first()[0] or dt.datetime.now(dt.timezone.utc)
