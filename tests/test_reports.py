@@ -11,12 +11,16 @@ import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradejot.operators import pages as pg
 from tradejot.operators.fills import supported_fills
 from tradejot.plans import derivatives, fields, history, journal, reports, sources, spot
+from tradejot.sources.evolving import EvolvingTable
 from tradejot.sources.tables import read_table
 
+from compare import assert_same_rows, spark_rows
+
 
 def _groups(spark, root):
     fills = supported_fills(read_table(spark, root, "perp_executions")).filter(F.col("exec_type") == "Trade")
@@ -75,15 +79,24 @@ def test_export_round_trip_replaces_folder(spark, sf_dir, tmp_path):
     assert first.count() == len(lines)
 
 
-def test_evolved_journal_reads_old_rows(spark, sf_dir, tmp_path):
+def test_journal_columns_change_twice_and_old_rows_stay_readable(spark, sf_dir, tmp_path):
     base = str(tmp_path / "table")
-    evolved = sources.evolve_journal_schema(spark, sf_dir, table_path=base)
-    assert "market" not in evolved.columns and "asset" not in evolved.columns
-    assert evolved.filter(F.col("stop_price").isNotNull()).count() == 0
-    old = spark.read.parquet(f"{base}/v1")
-    joined = old.join(evolved, "page_id")
-    assert joined.filter(~old["asset"].eqNullSafe(evolved["instrument"])).count() == 0
-    assert evolved.count() == old.count()
+    old = sources.decode_journal(spark, sf_dir)
+    first = sources.evolve_journal_schema(spark, sf_dir, table_path=base)
+    assert first.columns == [c for c in old.columns if c not in ("asset", "market")] + ["instrument", "stop_price"]
+    assert_same_rows(
+        spark_rows(first), spark_rows(old.withColumnRenamed("asset", "instrument").withColumn("stop_price", F.lit(None)).select(*first.columns))
+    )
+    table = EvolvingTable(spark, base)
+    table.append(spark.createDataFrame([("new", 2.5)], "page_id string, stop_price double"))
+    again = {"add": {"market": T.IntegerType()}, "rename": {"stop_price": "stop"}, "drop": ["notes", "tags"]}
+    second = sources.evolve_journal_schema(spark, sf_dir, table_path=base, change=again)
+    assert second.columns[-2:] == ["stop", "market"] and not {"notes", "tags", "stop_price"} & set(second.columns)
+    assert second.filter("stop is not null").select("page_id", "stop", "market").collect() == [("new", 2.5, None)]
+    assert second.filter("market is not null").isEmpty() and second.count() == old.count() + 1
+    for wrong in ({"add": {"stop": T.IntegerType()}}, {"drop": ["notes"]}, {"rename": {"stop": "market"}}):
+        with pytest.raises(ValueError):
+            table.change(**({"add": {}, "rename": {}, "drop": []} | wrong))
 
 
 def _plan(df) -> str:
