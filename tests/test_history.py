@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import defaultdict, deque
 
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_rows, spark_rows
 from tradejot.functions.times import parse_iso_instant
 from tradejot.operators import history_sql as q
+from tradejot.operators.excursions import trade_excursions
 from tradejot.operators.exits import first_at_or_after
+from tradejot.operators.fills import supported_fills
 from tradejot.operators.page_properties import column_names, journal_properties, property_kinds, property_table
 from tradejot.operators.page_requests import COLUMNS, altered_entries, decoded_requests
 from tradejot.operators.journal import page_requests
 from tradejot.operators.pages import decoded_journal
-from tradejot.operators.pnl import closed_pnl_curve
+from tradejot.operators.pnl import closed_pnl_curve, current_pnl
+from tradejot.operators.round_trips import round_trip_trades, trade_fills
 from tradejot.operators.spot import cast_fill_amounts, spot_realized_gains
 from tradejot.plans import derivatives, history
 from tradejot.schemas import JOURNAL_PAGES
@@ -29,6 +33,7 @@ CASES = [
     (history.journal_page_requests_roundtrip, q.PAGE_REQUESTS_ROUNDTRIP, ["account_id", "exchange", "asset"]),
     (history.closed_pnl_curve, q.CLOSED_PNL_CURVE, ["pnl_id"]),
     (history.forced_close_orders, q.FORCED_CLOSE_ORDERS, ["account_id", "exec_type", "symbol", "cross_seq", "side"]),
+    (history.missing_fills, q.MISSING_FILLS, ["account_id", "contract_type", "symbol", "to_ts"]),
 ]
 
 
@@ -171,3 +176,37 @@ def test_an_altered_request_is_reported(spark, sf_dir, tmp_path):
     assert {(r.asset, r.difference) for r in found.collect()} == {("BTCUSD", "changed"), ("XRPUSD", "lost"), ("ETHUSD", "added")}
     history.journal_page_requests_roundtrip(spark, sf_dir, str(tmp_path / "report"))
     assert spark.read.parquet(str(tmp_path / "report")).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_excursions_equal_a_search_of_all_prices(spark, sf_dir, odd_dir, folder):
+    executions = read_table(spark, sf_dir if folder == "sf" else odd_dir, "perp_executions")
+    market = defaultdict(list)
+    for r in trade_fills(executions).collect():
+        market[r.contract_type, r.symbol].append((r.fill_time, r.exec_price))
+    trades = {(r.open_exec_id, r.close_exec_id): r for r in round_trip_trades(executions).collect()}
+    got = trade_excursions(executions).collect()
+    assert len(got) == len(trades)
+    for r in got:
+        t = trades[r.open_exec_id, r.close_exec_id]
+        prices = [p for at, p in market[t.contract_type, t.symbol] if t.entry_time <= at <= t.exit_time]
+        ends = (min(prices), max(prices)) if t.direction == "long" else (max(prices), min(prices))
+        assert (r.worst_price, r.best_price, r.side) == (*ends, t.direction.title())
+        assert r.against == pytest.approx(abs(float(ends[0]) - t.entry_price) / t.entry_price) and r.in_favour >= 0
+
+
+def test_daily_result_adds_up(spark, sf_dir):
+    rows = history.account_daily_result(spark, sf_dir).collect()
+    assert len({(r.account_id, r.utc_day) for r in rows}) == len(rows) > 0
+    gains = sum(r.gain for r in history.spot_realized_gains(spark, sf_dir).collect())
+    assert sum(r.spot_gain for r in rows) == pytest.approx(gains)
+    paid = defaultdict(float)
+    for r in supported_fills(read_table(spark, sf_dir, "perp_executions")).filter("exec_type = 'Funding'").collect():
+        price = float(r.exec_price) if r.contract_type == "inverse" else 1.0
+        paid[r.account_id, dt.datetime.fromtimestamp(r.fill_time, dt.timezone.utc).date()] += float(r.exec_fee or 0) * price
+    assert {k: pytest.approx(-v) for k, v in paid.items()} == {k: r.funding for r in rows if (k := (r.account_id, r.utc_day)) in paid}
+    closed = defaultdict(float)
+    for r in current_pnl(read_table(spark, sf_dir, "closed_pnl_records")).collect():
+        closed[r.account_id] += (r.closed_pnl or 0) * (r.avg_exit_price if r.contract_type == "inverse" else 1.0)
+    assert sum(r.pnl for r in rows) == pytest.approx(sum(closed.values()))
+    assert all(r.net_result == pytest.approx(r.pnl + r.funding + r.spot_gain) for r in rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradejot.operators import positions as ps
 from tradejot.operators import spot as sp
 from tradejot.plans import streams
-from tradejot.schemas import TRADE_STATE
+from tradejot.schemas import SPOT_FILLS, TRADE_STATE
 from tradejot.sources import landed as ld
 from tradejot.sources.tables import read_table
 
@@ -58,6 +58,21 @@ def test_spot_order_stream_counts_late_fills_once(spark, sf_dir, tmp_path):
     assert again.count() == got.count()
 
 
+def test_spot_order_stream_follows_fills_to_other_orders(spark, tmp_path):
+    # Made-up fills: the second poll moves fill b to another order and spoils the only fill of order 3.
+    def fill(entry, order, minute, price="2.0", side="BUY"):
+        return {"entry_id": entry, "order_id": order, "account_id": 1, "product_id": "BTC-USD", "side": side, "price": price, "size": "1",
+                "sequence_timestamp": "2025-01-01T00:00:00Z", "poll_ts": dt.datetime(2025, 1, 1, 0, minute)}
+
+    polls = [[fill("a", "1", 0), fill("b", "1", 0, "4.0"), fill("c", "3", 0)], [fill("b", "2", 5, "4.0"), fill("c", "3", 5, "n/a")], [fill("a", "1", 3, "9")]]
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for poll in polls:
+        spark.createDataFrame(poll, SPOT_FILLS).coalesce(1).write.mode("append").parquet(f"{src}/spot_fills.parquet")
+        got = streams.stream_spot_orders(spark, src, folder=out)
+        _same(got, sp.spot_orders(read_table(spark, src, "spot_fills")), ["account_id", "order_id", "product_id", "side", "trade_date"])
+    assert {(r.order_id, r.price) for r in got.collect()} == {("1", 9.0), ("2", 4.0)}
+
+
 def test_execution_ingest_writes_each_page_once(spark, sf_dir, tmp_path):
     landed = read_table(spark, sf_dir, "landed_responses")
     src = land_in_pieces(landed, str(tmp_path / "in"), "landed_responses", "response_id", pieces=3, repeat=1)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradejot.functions.times import utc_date_of_epoch
+from tradejot.functions.times import utc_date_of_epoch, utc_date_of_ts
 from tradejot.operators.fills import current_fills, supported_fills
-from tradejot.operators.spot import current_spot_fills
+from tradejot.operators.pnl import current_pnl
+from tradejot.operators.spot import current_spot_fills, spot_realized_gains
 
 
 def _trades(executions: DataFrame) -> DataFrame:
@@ -108,3 +109,26 @@ def unknown_instruments(
         "left_anti",
     )
     return missing.select("source", "contract_type", "symbol", "row_count")
+
+
+def account_daily_result(records: DataFrame, executions: DataFrame, spot_fills: DataFrame) -> DataFrame:
+    """What each account made per UTC day over both venues, in dollars: closed PnL, funding and spot gains.
+
+    Amounts of inverse contracts are in the coin and become dollars at the price
+    of their own row. Paid funding lowers the result. A part without rows is 0.
+    """
+    def dollars(amount: str, price: str) -> F.Column:
+        value, inverse = F.col(amount).cast(T.DoubleType()), F.col("contract_type") == "inverse"
+        return F.coalesce(F.when(inverse, value * F.col(price).cast(T.DoubleType())).otherwise(value), F.lit(0.0))
+
+    funding = supported_fills(executions).filter("exec_type = 'Funding'")
+    parts = [
+        current_pnl(records).select("account_id", utc_date_of_epoch(F.col("created_at")).alias("utc_day"), dollars("closed_pnl", "avg_exit_price").alias("pnl")),
+        funding.select("account_id", utc_date_of_epoch(F.col("fill_time")).alias("utc_day"), (-dollars("exec_fee", "exec_price")).alias("funding")),
+        spot_realized_gains(spot_fills).select("account_id", utc_date_of_ts(F.col("sold_at")).alias("utc_day"), F.col("gain").alias("spot_gain")),
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    days = rows.filter("utc_day is not null").groupBy("account_id", "utc_day").agg(
+        *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("pnl", "funding", "spot_gain"))
+    )
+    return days.withColumn("net_result", F.col("pnl") + F.col("funding") + F.col("spot_gain"))

@@ -71,3 +71,29 @@ SELECT account_id, exec_type, symbol, cross_seq, side, CAST(SUM(closed_size) AS
 FROM fills
 WHERE contract_type = 'inverse' AND exec_type IN ('AdlTrade', 'BustTrade') AND side IS NOT NULL AND cross_seq IS NOT NULL
 GROUP BY account_id, exec_type, symbol, cross_seq, side"""
+
+MISSING_FILLS = """WITH entries AS (
+  SELECT DISTINCT ON (account_id, contract_type, poll_ts, entry_pos) * FROM position_snapshots
+),
+polls AS (
+  SELECT account_id, contract_type, symbol, poll_ts AS to_ts,
+         SUM(CASE side WHEN 'Buy' THEN size WHEN 'Sell' THEN -size ELSE 0 END) AS net
+  FROM entries GROUP BY ALL
+),
+pairs AS (
+  SELECT *, lag(to_ts) OVER w AS from_ts, net - lag(net) OVER w AS size_change
+  FROM polls WINDOW w AS (PARTITION BY account_id, contract_type, symbol ORDER BY to_ts)
+),
+fills AS (
+  SELECT account_id, contract_type, symbol, CASE side WHEN 'Buy' THEN exec_qty ELSE -exec_qty END AS qty,
+         CASE contract_type WHEN 'inverse' THEN exec_time ELSE trade_time END AS fill_time
+  FROM (SELECT * FROM perp_executions QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY poll_ts DESC) = 1)
+  WHERE exec_type = 'Trade' AND side IN ('Buy', 'Sell') AND contract_type IN ('inverse', 'usdt_perp')
+),
+changes AS (
+  SELECT p.account_id, p.contract_type, p.symbol, from_ts, to_ts, size_change, coalesce(SUM(qty), 0) AS filled
+  FROM pairs p LEFT JOIN fills f ON f.account_id = p.account_id AND f.contract_type = p.contract_type AND f.symbol = p.symbol
+       AND fill_time > epoch_us(from_ts) / 1e6 AND fill_time <= epoch_us(to_ts) / 1e6
+  WHERE from_ts IS NOT NULL GROUP BY ALL
+)
+SELECT *, size_change - filled AS missing FROM changes WHERE size_change <> filled"""

@@ -21,11 +21,15 @@ from tradejot.operators.matching import first_in_first_out
 POSITION = ["account_id", "contract_type", "symbol", "direction"]
 
 
-def _legs(fills: DataFrame) -> DataFrame:
-    """Each fill as what it opens of one direction and what it closes of the other."""
-    trades = fills.filter(
+def trade_fills(executions: DataFrame) -> DataFrame:
+    """Current fills of ordinary trades that have a side and a time."""
+    return supported_fills(executions).filter(
         (F.col("exec_type") == "Trade") & F.col("side").isin("Buy", "Sell") & F.col("fill_time").isNotNull()
     )
+
+
+def _legs(trades: DataFrame) -> DataFrame:
+    """Each fill as what it opens of one direction and what it closes of the other."""
     buys, none = F.col("side") == "Buy", F.lit(0).cast("decimal(19,8)")
     opens = F.struct(
         F.when(buys, "long").otherwise("short").alias("direction"),
@@ -43,7 +47,7 @@ def _legs(fills: DataFrame) -> DataFrame:
 
 def round_trip_trades(executions: DataFrame) -> DataFrame:
     info = ["exec_id", "fill_time", "exec_price"]
-    matched = first_in_first_out(_legs(supported_fills(executions)), POSITION, ["fill_time", "exec_id"], info)
+    matched = first_in_first_out(_legs(trade_fills(executions)), POSITION, ["fill_time", "exec_id"], info)
     entry, exit_ = F.col("o.exec_price").cast(T.DoubleType()), F.col("c.exec_price").cast(T.DoubleType())
     sign = F.when(F.col("direction") == "long", 1.0).otherwise(-1.0)
     gain = F.when(F.col("contract_type") == "inverse", 1.0 / entry - 1.0 / exit_).otherwise(exit_ - entry)

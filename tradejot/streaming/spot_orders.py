@@ -1,155 +1,92 @@
 """Maintain the spot order rollup incrementally as fills land, late fills included.
 
-State is kept per (account_id, order_id): the current version of each of the
-order's fills (the one from the newest poll). When a batch brings new
-versions, the order's per-day rows are recomputed from its fills and emitted
-with the order's next version number; an order left with no usable fill emits
-a tombstone. The output is an append-only log; the current rollup is, per
-order, the rows of its highest version. Nothing is ever dropped for being
-late, and the state per key is one order's fills.
-
-Fills are parsed in Spark before they reach the state helper; the helper only
-keeps versions and does the exact decimal sums of one order.
+Two streams work one after the other; Spark keeps the state of both.
+
+1. By fill: the newest version, and every order the fill was ever part of, since
+   a later poll may move it. A fill that lands is passed on to all of these.
+2. By order: the versions of its fills. The orders that a trigger touches are
+   rolled up again with the batch job's own code and logged as that trigger's
+   version. An order left with no usable fill logs a row without a product.
+
+The current rollup is, per order, the rows of its last version. Nothing is
+dropped for being late, a trigger's work grows with what it touches, and a
+retried trigger only repeats rows that count once.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradejot.functions.numbers import parse_decimal
 from tradejot.functions.times import parse_iso_utc, utc_date_of_ts
-from tradejot.operators.spot import ORDER_COLUMNS
+from tradejot.operators.ranking import latest_per_key
+from tradejot.operators.spot import ORDER_COLUMNS, rollup_spot_orders
 from tradejot.schemas import AMOUNT, PRICE
 
-LOG = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("order_id", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("side", T.StringType()),
-        T.StructField("trade_date_days", T.IntegerType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("size", T.DoubleType()),
-        T.StructField("commission", T.DoubleType()),
-        T.StructField("first_us", T.LongType()),
-    ]
-)
-STATE = T.StructType([T.StructField("fills_json", T.StringType()), T.StructField("version", T.LongType())])
-
-_FIVE = Decimal("0.00001")
-
-
-def _rollup(fills: dict) -> list[tuple]:
-    groups: dict[tuple, list] = {}
-    for f in fills.values():
-        if not f["usable"]:
-            continue
-        groups.setdefault((f["product_id"], f["side"], f["day"]), []).append(f)
-    rows = []
-    for (product, side, day), fs in groups.items():
-        prices = [Decimal(f["price"]) for f in fs]
-        comms = [Decimal(f["commission"]) for f in fs if f["commission"] is not None]
-        mean = (sum(prices) / len(prices)).quantize(_FIVE, rounding=ROUND_HALF_UP)
-        rows.append(
-            (
-                product,
-                side,
-                day,
-                float(mean),
-                float(sum(Decimal(f["size"]) for f in fs)),
-                float(sum(comms)) if comms else None,
-                min(f["fill_us"] for f in fs),
-            )
-        )
-    return rows
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    fills_json, version = state.get if state.exists else ("{}", 0)
-    fills = json.loads(fills_json)
-    changed = False
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            old = fills.get(r.entry_id)
-            if old is not None and old["poll_us"] >= r.poll_us:
-                continue
-            fills[r.entry_id] = {
-                "poll_us": int(r.poll_us),
-                "usable": bool(r.usable),
-                "product_id": r.product_id,
-                "side": r.side,
-                "day": None if pd.isna(r.day) else int(r.day),
-                "price": r.price,
-                "size": r.size,
-                "commission": r.commission,
-                "fill_us": None if pd.isna(r.fill_us) else int(r.fill_us),
-            }
-            changed = True
-    if not changed:
-        return
-    version += 1
-    state.update((json.dumps(fills), version))
-    rows = _rollup(fills) or [(None, None, None, None, None, None, None)]
-    yield pd.DataFrame(
-        [(key[0], key[1], version, *r) for r in rows], columns=[f.name for f in LOG.fields]
-    )
-
-
-def order_versions(fills: DataFrame) -> DataFrame:
-    """Streaming: versions of each order's per-day rows (tombstones have null product)."""
-    t = typed_spot_fills_stream(fills)
-    return t.groupBy("account_id", "order_id").applyInPandasWithState(
-        _update, LOG, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def typed_spot_fills_stream(fills: DataFrame) -> DataFrame:
-    """Per-row parsing of landed spot fills (no de-duplication: state does that)."""
-    price = parse_decimal(F.col("price"), PRICE)
-    size = parse_decimal(F.col("size"), AMOUNT)
-    comm = parse_decimal(F.col("commission"), AMOUNT)
-    ts = parse_iso_utc(F.col("sequence_timestamp"))
-    usable = price.isNotNull() & size.isNotNull() & ts.isNotNull() & F.col("side").isNotNull()
-    return fills.select(
-        "account_id",
-        "order_id",
-        "entry_id",
-        F.unix_micros("poll_ts").alias("poll_us"),
-        usable.alias("usable"),
-        "product_id",
-        "side",
-        F.unix_date(utc_date_of_ts(ts)).alias("day"),
-        price.cast(T.StringType()).alias("price"),
-        size.cast(T.StringType()).alias("size"),
-        comm.cast(T.StringType()).alias("commission"),
-        F.unix_micros(ts).alias("fill_us"),
-    )
+ORDER = ["account_id", "order_id"]
+_KEYS = [T.StructField("account_id", T.LongType()), T.StructField("order_id", T.StringType())]
+_VALUES = [
+    T.StructField("product_id", T.StringType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("price", PRICE),
+    T.StructField("size", AMOUNT),
+    T.StructField("commission", AMOUNT),
+    T.StructField("fill_ts", T.TimestampType()),
+]
+_VERSION = [T.StructField("entry_id", T.StringType()), T.StructField("poll_ts", T.TimestampType()), T.StructField("counts", T.BooleanType())]
+FILL_VERSIONS = T.StructType([*_KEYS, *_VERSION, *_VALUES])
+ORDER_LOG = T.StructType([
+    *_KEYS, *_VALUES[:3],
+    *(T.StructField(c, T.DoubleType()) for c in ("price", "size", "commission")),
+    T.StructField("first_ts", T.TimestampType()),
+    T.StructField("version", T.LongType()),
+])
+
+
+def fill_versions(fills: DataFrame) -> DataFrame:
+    """Streaming: each landed fill's newest version, for every order that it was ever part of.
+
+    ``counts`` tells whether the fill is usable and belongs to that order now.
+    """
+    typed = fills.select(
+        "entry_id", "poll_ts", *ORDER, "product_id", "side",
+        parse_decimal(F.col("price"), PRICE).alias("price"),
+        parse_decimal(F.col("size"), AMOUNT).alias("size"),
+        parse_decimal(F.col("commission"), AMOUNT).alias("commission"),
+        parse_iso_utc(F.col("sequence_timestamp")).alias("fill_ts"),
+    ).withColumn("trade_date", utc_date_of_ts(F.col("fill_ts")))
+    values = [f.name for f in _VALUES]
+    newest = F.max(F.struct("poll_ts", *ORDER, *values))
+    landed = typed.groupBy("entry_id").agg(newest.alias("new"), F.collect_set(F.struct(*ORDER)).alias("orders"))
+    passed = landed.select("entry_id", "new", F.explode("orders").alias("to"))
+    here = F.struct("new.account_id", "new.order_id").eqNullSafe(F.col("to"))
+    usable = " and ".join(f"new.{c} is not null" for c in ("price", "size", "fill_ts", "side"))
+    return passed.select("to.*", "entry_id", "new.poll_ts", (here & F.expr(usable)).alias("counts"), *(f"new.{c}" for c in values))
+
+
+def fills_by_order(versions: DataFrame) -> DataFrame:
+    """Streaming: all fill versions of the orders that a trigger touches."""
+    return versions.groupBy(*ORDER).agg(F.collect_set(F.struct(*(c for c in FILL_VERSIONS.names if c not in ORDER))).alias("fills"))
+
+
+def rolled_up(orders: DataFrame, version: int) -> DataFrame:
+    """The rollup of the touched orders, in the columns of ``ORDER_LOG``."""
+    newest = latest_per_key(orders.select(*ORDER, F.explode("fills").alias("fill")), [*ORDER, "fill.entry_id"], [F.col("fill.poll_ts").desc()])
+    rows = rollup_spot_orders(newest.filter("fill.counts").select(*ORDER, "fill.*"))
+    empty = orders.select(*ORDER).join(rows.select(*(F.col(c).alias(f"_{c}") for c in ORDER)), _same_order(), "left_anti")
+    log = rows.unionByName(empty, allowMissingColumns=True).withColumn("version", F.lit(version))
+    return log.select(*(F.col(f.name).cast(f.dataType) for f in ORDER_LOG))
+
+
+def _same_order() -> F.Column:
+    return F.col("account_id").eqNullSafe(F.col("_account_id")) & F.col("order_id").eqNullSafe(F.col("_order_id"))
 
 
 def current_orders(log: DataFrame) -> DataFrame:
-    """The rollup as of the log: each order's rows of its highest version."""
-    newest = F.max("version").over(Window.partitionBy("account_id", "order_id"))
-    cur = log.withColumn("_newest", newest).filter(
-        (F.col("version") == F.col("_newest")) & F.col("product_id").isNotNull()
-    )
-    return cur.select(
-        "account_id",
-        "order_id",
-        "product_id",
-        "side",
-        F.date_from_unix_date("trade_date_days").alias("trade_date"),
-        "price",
-        "size",
-        "commission",
-        F.timestamp_micros("first_us").alias("first_ts"),
-    ).select(*ORDER_COLUMNS)
-
+    """The rollup as of the log: each order's rows of its last version."""
+    newest = F.max("version").over(Window.partitionBy(*ORDER))
+    current = log.withColumn("_newest", newest).filter("version = _newest and product_id is not null")
+    return current.select(*ORDER_COLUMNS).distinct()
