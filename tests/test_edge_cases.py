@@ -22,6 +22,7 @@ from tradejot.operators import spot as sp
 from tradejot.operators.fills import late_fills, select_symbols, supported_fills
 from tradejot.operators.journal import derivatives_entries_of, page_requests
 from tradejot.operators.pnl import current_pnl, pnl_union
+from tradejot.plans import derivatives, spot
 from tradejot.schemas import JOURNAL_PAGES, PERP_EXECUTIONS, POSITION_SNAPSHOTS, SPOT_FILLS
 from tradejot.sources.tables import read_table
 
@@ -242,3 +243,18 @@ def test_a_fill_is_late_by_a_fraction_of_a_second(spark):
     assert late_fills(landed[0]).count() == 0
     assert [r.delay_s for r in late_fills(landed[1]).collect()] == [600]
     assert late_fills(landed[1].union(landed[0])).count() == 0
+
+
+def test_newest_first_lists_come_in_order(spark, sf_dir):
+    for job in (derivatives.executions_newest_first, spot.spot_orders_newest_first):
+        places = [r.place for r in job(spark, sf_dir).collect()]
+        assert places == list(range(1, len(places) + 1)) and len(places) > 100
+
+
+def test_commission_must_fit_its_type(spark):
+    # Made-up fills: a commission may be missing or unreadable, but not too large.
+    rows = [{"entry_id": c or "none", "price": "1", "size": "1", "commission": c, "sequence_timestamp": "2025-01-01T00:00:00Z"}
+            for c in (None, "n/a", "0.5", "9" * 20)]
+    fills = spark.createDataFrame(rows, SPOT_FILLS)
+    assert {r.entry_id for r in sp.cast_fill_amounts(fills).collect()} == {"none", "n/a", "0.5"}
+    assert sp.typed_spot_fills(fills).filter("failed_column = 'commission'").count() == 1

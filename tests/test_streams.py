@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tradejot.operators import positions as ps
 from tradejot.operators import spot as sp
 from tradejot.plans import streams
-from tradejot.schemas import SPOT_FILLS, TRADE_STATE
+from tradejot.schemas import LANDED_RESPONSES, SPOT_FILLS, TRADE_STATE
 from tradejot.sources import landed as ld
 from tradejot.sources.tables import read_table
+from tradejot.streaming.journal import executions_from_scan
 
 from compare import assert_same_rows, spark_rows
 
@@ -168,3 +169,13 @@ def test_journal_stream_emits_once_across_restarts(spark, sf_dir, tmp_path):
     assert running.isActive
     running.stop()
     assert streams.stream_journal(spark, src, folder=out).count() == n
+
+
+def test_equal_fills_of_a_poll_are_told_apart(spark):
+    # Made-up pages: two real fills are alike, and the next poll sends both again.
+    fill = '{"symbol": "BTCUSDT", "side": "Buy", "exec_price": "2", "exec_qty": "1", "trade_time": 1735689600}'
+    body = '{"result": {"data": [' + fill + ", " + fill + "]}}"
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    polls = [(i, 7, "executions", "usdt_perp", start + dt.timedelta(minutes=5 * i), 1, 200, body) for i in range(2)]
+    fills = executions_from_scan(ld.scan_executions(spark.createDataFrame(polls, LANDED_RESPONSES)))
+    assert fills.count() == 4 and fills.select("exec_id").distinct().count() == 2

@@ -100,10 +100,10 @@ def epoch_date_time(executions: DataFrame) -> DataFrame:
 
 
 def executions_newest_first(executions: DataFrame) -> DataFrame:
-    """Supported fills numbered newest first (fill time, then exec_id)."""
+    """Supported fills newest first (fill time, then exec_id), and numbered so."""
     f = supported_fills(executions).select("exec_id", "account_id", "symbol", "fill_time")
     order = [F.col("fill_time").desc_nulls_last(), F.col("exec_id").desc()]
-    return position_in_order(f, order, "place").orderBy("place")
+    return position_in_order(f, order, "place")
 
 
 def dedupe_polled_executions(executions: DataFrame) -> DataFrame:

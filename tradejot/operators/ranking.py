@@ -43,6 +43,7 @@ def position_in_order(
 ) -> DataFrame:
     """Add ``out_col``: the 1-based place of each row in ``order`` within its group.
 
+    Without groups the rows also come back in that order, and need no other sort.
     ``order`` must be a total order (break every tie), so the numbering is
     deterministic. The numbered rows are checkpointed to the session's
     checkpoint folder so that the count pass and the numbering pass see the

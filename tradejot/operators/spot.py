@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradejot.functions.numbers import parse_decimal
+from tradejot.functions.numbers import is_plain_decimal, parse_decimal
 from tradejot.functions.times import parse_iso_utc, utc_clock_of_ts, utc_date_of_ts
 from tradejot.operators.matching import first_in_first_out
 from tradejot.operators.ranking import latest_per_key, position_in_order, top_n_per_key
@@ -33,7 +33,12 @@ def current_spot_fills(fills: DataFrame) -> DataFrame:
 
 def typed_spot_fills(fills: DataFrame) -> DataFrame:
     """Current fills with parsed columns and the first column that failed (or null)."""
-    t = current_spot_fills(fills).select(
+    return parsed_spot_fills(current_spot_fills(fills))
+
+
+def parsed_spot_fills(fills: DataFrame) -> DataFrame:
+    """The same for every row as it landed. A commission may lack or not parse, but must fit its type."""
+    t = fills.select(
         "entry_id",
         "account_id",
         "order_id",
@@ -53,6 +58,7 @@ def typed_spot_fills(fills: DataFrame) -> DataFrame:
         F.when(F.col("price").isNull(), "price")
         .when(F.col("size").isNull(), "size")
         .when(F.col("fill_ts").isNull(), "sequence_timestamp")
+        .when(F.col("commission").isNull() & is_plain_decimal(F.col("commission_raw")), "commission")
     )
     return t.withColumn("failed_column", failure)
 
@@ -150,10 +156,10 @@ def order_recency_index(fills: DataFrame) -> DataFrame:
 
 
 def spot_orders_newest_first(fills: DataFrame) -> DataFrame:
-    """All spot orders numbered newest first over the whole table."""
+    """All spot orders newest first over the whole table, and numbered so."""
     orders = spot_orders(fills)
     order = [*newest_order(), F.col("side").asc(), F.col("account_id").asc()]
-    return position_in_order(orders, order, "place").select(*ORDER_COLUMNS, "place").orderBy("place")
+    return position_in_order(orders, order, "place").select(*ORDER_COLUMNS, "place")
 
 
 def recent_spot_orders(fills: DataFrame, n: int = 5) -> DataFrame:

@@ -15,14 +15,15 @@ Every micro-batch (one five-minute trigger in production):
    compares against it, so no entry is emitted twice across restarts.
 
 Landed executions carry no fill id, so a fill is identified by a hash of the
-fields that describe it; a re-sent fill hashes the same.
+fields that describe it and its number among the equal ones of its poll; a
+re-sent fill hashes the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,12 +57,13 @@ def _poll_start(poll_ts, page) -> F.Column:
 
 def executions_from_scan(scanned: DataFrame) -> DataFrame:
     """Scanned landed fills in the shape of the stored executions table."""
-    ident = F.xxhash64(
+    fields = [
         "account_id", "contract_type", "order_id", "symbol", "side", "exec_type",
         "fill_time", "cross_seq", "exec_price", "exec_qty",
-    )
-    return scanned.select(
-        ident.alias("exec_id"),
+    ]
+    equal = Window.partitionBy(*fields, _poll_start(F.col("poll_ts"), F.col("page"))).orderBy("page", "rec_pos")
+    return scanned.withColumn("number", F.row_number().over(equal)).select(
+        F.xxhash64(*fields, "number").alias("exec_id"),
         "account_id",
         "contract_type",
         "symbol",

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradejot.functions.numbers import parse_decimal
-from tradejot.functions.times import parse_iso_utc, utc_date_of_ts
+from tradejot.functions.times import utc_date_of_ts
 from tradejot.operators.ranking import latest_per_key
-from tradejot.operators.spot import ORDER_COLUMNS, rollup_spot_orders
+from tradejot.operators.spot import ORDER_COLUMNS, parsed_spot_fills, rollup_spot_orders
 from tradejot.schemas import AMOUNT, PRICE
 
 ORDER = ["account_id", "order_id"]
@@ -51,20 +50,14 @@ def fill_versions(fills: DataFrame) -> DataFrame:
 
     ``counts`` tells whether the fill is usable and belongs to that order now.
     """
-    typed = fills.select(
-        "entry_id", "poll_ts", *ORDER, "product_id", "side",
-        parse_decimal(F.col("price"), PRICE).alias("price"),
-        parse_decimal(F.col("size"), AMOUNT).alias("size"),
-        parse_decimal(F.col("commission"), AMOUNT).alias("commission"),
-        parse_iso_utc(F.col("sequence_timestamp")).alias("fill_ts"),
-    ).withColumn("trade_date", utc_date_of_ts(F.col("fill_ts")))
+    typed = parsed_spot_fills(fills).withColumn("trade_date", utc_date_of_ts(F.col("fill_ts")))
     values = [f.name for f in _VALUES]
-    newest = F.max(F.struct("poll_ts", *ORDER, *values))
+    newest = F.max(F.struct("poll_ts", *ORDER, *values, "failed_column"))
     landed = typed.groupBy("entry_id").agg(newest.alias("new"), F.collect_set(F.struct(*ORDER)).alias("orders"))
     passed = landed.select("entry_id", "new", F.explode("orders").alias("to"))
     here = F.struct("new.account_id", "new.order_id").eqNullSafe(F.col("to"))
-    usable = " and ".join(f"new.{c} is not null" for c in ("price", "size", "fill_ts", "side"))
-    return passed.select("to.*", "entry_id", "new.poll_ts", (here & F.expr(usable)).alias("counts"), *(f"new.{c}" for c in values))
+    usable = F.col("new.failed_column").isNull() & F.col("new.side").isNotNull()
+    return passed.select("to.*", "entry_id", "new.poll_ts", (here & usable).alias("counts"), *(f"new.{c}" for c in values))
 
 
 def fills_by_order(versions: DataFrame) -> DataFrame:
