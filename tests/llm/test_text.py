@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 import os
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import duckdb
 import numpy as np
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tradejot.llm import byte_bpe, language_id, quality_classifier, source_mix, tool_chat, url_filter
@@ -60,6 +63,20 @@ def test_quality_of_held_out_documents(spark, sf_dir):
     assert np.mean([r.keep == (r.label == 1) for r in scored]) > 0.95
 
 
+def test_quality_without_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text", "en", "a", 9), (2, None, None, None, None)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = quality_classifier.scored_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [(1, None, None, None, True), (2, None, None, None, True)]
+
+
+def test_features_need_no_package_on_the_workers(tmp_path):
+    made = cloudpickle.dumps((quality_classifier.metadata_features, quality_classifier.text_features))
+    code = "import pickle, sys; m, t = pickle.load(sys.stdin.buffer); assert m(('x', 5)).sum() == 2 and t(b'a b').any(); assert 'tradejot' not in sys.modules"
+    subprocess.run([sys.executable, "-c", code], input=made, check=True, cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""})
+
+
 def test_views_teach_each_other_on_all_documents(spark):
     rng = random.Random(3)
     good = lambda: " ".join("".join(rng.choice("abcdeinorst") for _ in range(rng.randint(2, 8))) for _ in range(30))
@@ -134,3 +151,28 @@ def test_chat_links_results_to_calls(spark):
     ]
     assert got[4].problems == ["z: no such call"]
     assert got[1].line.startswith('{"content":"wait","role":"assistant","tool_calls":[{"arguments":{"x":2,"y":1},"id":"a"')
+
+
+CHAT = "conv_id long, turn long, role string, text string, calls array<struct<id:string,name:string,arguments:string>>, call_id string"
+
+
+def test_nested_calls_logged_out_of_order(spark):
+    # Made up: each result makes the next call, and stands before it in the log.
+    rows = [(1, 20 - i, "tool", str(i), [(f"c{i + 1}", "t", "{}")], f"c{i}") for i in range(1, 12)]
+    rows += [(1, 30, "assistant", "0", [("c1", "t", "{}"), ("d", "t", "{}")], None), (1, 5, "tool", "late", None, "d"), (1, 4, "tool", "early", None, "d")]
+    rows += [(1, 40, "user", "end", None, None), (2, 1, "tool", "x", [("a", "t", "{}")], "b"), (2, 0, "tool", "y", [("b", "t", "{}")], "a"), (2, 0, "tool", "z", None, "b")]
+    got = tool_chat.format_chats(spark.createDataFrame(rows, CHAT).repartition(3), {"t": {}}).collect()
+    texts = lambda conv: [json.loads(r.line)["content"] for r in sorted(got, key=lambda r: (r.turn, r.step)) if r.conv_id == conv]
+    assert texts(1) == [*map(str, range(12)), "early", "late", "end"]
+    assert sorted(texts(2)) == ["x", "y", "z"]
+    assert [r.problems for r in got if r.conv_id == 2] == [["calls lead back to this message"]] * 3
+    assert tool_chat.format_chats(spark.createDataFrame([], CHAT), {}).count() == 0
+
+
+def test_odd_arguments_are_problems_not_failures(spark):
+    arguments = ['{"x":1e999}', "[" * 100_000 + "]" * 100_000, '"\\ud800"', '{"x":1.0}', '{"x":null}', '{"x":true}', None]
+    rows = [(i, 0, "assistant", None, [("c", "t", a)], None) for i, a in enumerate(arguments)]
+    schemas = {"t": {"type": "object", "properties": {"x": {"type": ["integer", "null"]}}}}
+    got = {r.conv_id: r.problems[0] for r in tool_chat.format_chats(spark.createDataFrame(rows, CHAT), schemas).collect()}
+    not_json, no_result = "c: arguments are not JSON", "c: no result"
+    assert got == {0: not_json, 1: not_json, 2: not_json, 3: no_result, 4: no_result, 5: "c: arguments.x: not of type integer or null", 6: no_result}

@@ -10,7 +10,7 @@ document is scored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -45,18 +45,13 @@ def text_features(text: bytes) -> np.ndarray:
     return np.concatenate((own, np.sqrt(pairs / size)))
 
 
-@lru_cache(1 << 16)
-def _bucket(value: str) -> int:
-    return int(pd.util.hash_array(np.array([value], object))[0] % _BUCKETS)
-
-
 def metadata_features(values: tuple) -> np.ndarray:
     """Hashed names and values; numbers count by their magnitude."""
     found = np.zeros(_BUCKETS)
     for i, value in enumerate(values):
         if isinstance(value, (int, float, np.number)) and value == value:
             value = int(np.log2(abs(value) + 1))
-        found[_bucket(f"{i}={value}")] += 1
+        found[crc32(f"{i}={value}".encode()) % _BUCKETS] += 1
     return found
 
 
@@ -130,7 +125,7 @@ def _drawn(rows: DataFrame, most: int, seed: int, columns: list[str]) -> list[Ro
         if found >= most:
             break
     texts = rows.filter(part <= upto).groupBy("_draw", part.alias("_part")).agg(F.min(F.struct("_label", *columns)).alias("_row"))
-    return sorted(texts.select("_part", "_draw", "_row.*").collect(), key=lambda r: (r["_part"], r["_draw"]))[:most]
+    return texts.select("_part", "_draw", "_row.*").orderBy("_part", "_draw").limit(most).collect()
 
 
 def _learn(docs: DataFrame, labelled: int, taught: int, rounds: int = 3, sure: float = 0.97) -> CoTrained | None:
@@ -202,12 +197,16 @@ def score_quality(docs: DataFrame, model: CoTrained, metadata: list[str], text_c
 
 
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Score every document, learning from ``labels``."""
+    """Score every document, learning from ``labels``.
+
+    Unless these hold texts of both qualities, nothing can be learnt: scores are null and all documents stay.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     labels = spark.read.parquet(f"{tables}/labels.parquet").groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").cast("int").alias("_label"))
     described = _described(docs, ["lang", "source", "n_chars"], "text").select("doc_id", _draw("text"), *_VIEWS)
     described = stored(described.join(labels, F.col("doc_id") == F.col("_id"), "left").drop("_id"), "quality-views")
     model = _learn(described, labelled=3000, taught=3000)
     if model is None:
-        raise ValueError("labels must hold documents of both qualities")
+        unknown = F.lit(None).cast("double")
+        return described.select("doc_id", *(unknown.alias(c) for c in ("by_text", "by_metadata", "quality")), F.lit(True).alias("keep"))
     return _scored(described, model).select("doc_id", "by_text", "by_metadata", "quality", "keep")
