@@ -36,8 +36,7 @@ from tradejot.functions.times import parse_iso_utc, utc_date_of_ts
 from tradejot.operators.ranking import position_in_order
 from tradejot.schemas import AMOUNT, PRICE
 
-LEVELS = 40
-END = 1 << LEVELS  # exclusive end of "live until now"
+END = 1 << 40  # exclusive end of "live until now"
 KEY = ["account_id", "product_id"]
 ORDER = [*KEY, "order_id", "trade_date"]
 
@@ -95,12 +94,12 @@ def _order_snapshots(buys: DataFrame) -> DataFrame:
     return snaps.select(*KEY, F.col("c").alias("a"), F.col("c_end").alias("b"), value.alias("v"))
 
 
-def _blocks(intervals: DataFrame) -> DataFrame:
+def _blocks(intervals: DataFrame, levels: int) -> DataFrame:
     """Split each [a, b) into maximal aligned blocks (level k, index j)."""
     width = F.expr("shiftleft(1L, k)")
     j1 = F.expr("shiftright(a + shiftleft(1L, k) - 1, k)")
     j2 = F.expr("shiftright(b, k)") - 1
-    per_level = intervals.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("k"))
+    per_level = intervals.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("k"))
     cand = per_level.select("*", F.explode(F.array_distinct(F.array(j1, j2))).alias("j"))
 
     def inside(level_width: Column, idx: Column) -> Column:
@@ -113,7 +112,11 @@ def _blocks(intervals: DataFrame) -> DataFrame:
 def journal_replay(fills: DataFrame) -> DataFrame:
     buys, polls = _versions(fills)
     snaps = _order_snapshots(buys)
-    best_in_block = _blocks(snaps).groupBy(*KEY, "k", "j").agg(F.max("v").alias("v"))
+    # What is live until now is live until after the last poll, so the tree need not reach further.
+    end = (polls.agg(F.max("t")).first()[0] or 0) + 1
+    levels = end.bit_length()
+    known = snaps.withColumn("b", F.least("b", F.lit(end)))
+    best_in_block = _blocks(known, levels).groupBy(*KEY, "k", "j").agg(F.max("v").alias("v"))
     points = (
         snaps.select(*KEY, F.col("a").alias("t"))
         .unionByName(snaps.select(*KEY, F.col("b").alias("t")))
@@ -121,7 +124,7 @@ def journal_replay(fills: DataFrame) -> DataFrame:
         .distinct()
     )
     probes = points.select(
-        *KEY, "t", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("k")
+        *KEY, "t", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("k")
     ).withColumn("j", F.expr("shiftright(t, k)"))
     latest = probes.join(best_in_block, [*KEY, "k", "j"]).groupBy(*KEY, "t").agg(F.max("v").alias("v"))
     shown = F.struct(
