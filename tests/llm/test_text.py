@@ -109,6 +109,25 @@ def test_mix_comes_near_its_targets(spark, sf_dir):
         assert target <= 3 * size and abs(taken - target) <= longest[source], source
 
 
+def test_documents_are_drawn_as_often_as_preferred(spark):
+    # Made-up documents of 10 words each; some of the preferences reach the limit of copies.
+    rows = [(i, " ".join(["w"] * 10), "a" if i < 60 else None, float(1 + i % 4 * (20 if i < 4 else 1))) for i in range(90)]
+    docs = spark.createDataFrame([*rows, (99, None, "a", 1.0)], "doc_id long, text string, source string, weight double")
+    weights = spark.createDataFrame([("a", 1.0), (None, 2.0)], "source string, weight double")
+    taken = defaultdict(list)
+    for seed in range(10):
+        mixed = source_mix.mix_sources(docs, weights, most=2.0, seed=seed, preference=F.col("weight")).collect()
+        for r in mixed:
+            taken[r.doc_id].append(r.copies)
+        for source, target in (("a", 300), (None, 600)):
+            words = sum(r.copies * r.size for r in mixed if r.source == source)
+            assert abs(words - target) <= 10 and {round(r.target) for r in mixed if r.source == source} == {target}
+    assert max(map(max, taken.values())) <= 2 and sum(taken[99]) == 0
+    by_weight = lambda w: np.mean([np.mean(taken[r[0]]) for r in rows if 4 <= r[0] < 60 and r[3] == w])
+    assert all(np.mean(taken[i]) == 2 for i in (1, 2, 3))
+    assert by_weight(4) == pytest.approx(4 * by_weight(1), rel=0.5) and by_weight(2) == pytest.approx(2 * by_weight(1), rel=0.5)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_judged_urls_equal_sql(spark, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -64,7 +64,7 @@ def nearest(
     vectors: DataFrame,
     is_query,
     k: int = 5,
-    width: float = 3.0,
+    width: float = 1.5,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",

@@ -1,9 +1,10 @@
 """Mix the sources of a corpus to target weights by Pareto order sampling.
 
-A source gets its share of words in whole copies of all its documents and one
-sample of them for the fraction that is left. The sample is the start of an
-order: each document's random odds divided by its inclusion odds. This gives
-samples of fixed size with the wanted inclusion probabilities, and the same
+A source gets its share of words in expected copies of its documents: as many of
+each as its preference says, up to a limit. Whole copies are certain. For the
+fractions that are left, which differ from document to document, the start of an
+order is taken: each document's random odds divided by its inclusion odds. This
+gives samples of fixed size with the wanted inclusion probabilities, and the same
 sample at every run.
 """
 
@@ -38,6 +39,37 @@ def _targets(sources: DataFrame, most: float) -> DataFrame:
     return sources.withColumn("target", F.least(cap, F.col("weight") * level))
 
 
+def _scales(rows: DataFrame, sources: DataFrame, most: float) -> DataFrame:
+    """Add ``_scale``: what turns the preferences of a source's documents into expected copies that meet its target.
+
+    No document gets more than ``most``. What that takes from one is given to
+    the others of its source, of which more may then reach the limit.
+    """
+    full = F.col("target") >= most * F.col("source_size") * (1 - 1e-9)
+    sources = sources.withColumn("_scale", F.when(full, float("inf")).otherwise(F.lit(0.0)))
+    while True:
+        joined = rows.join(sources, _same("_source", "_named")).filter("_scale < double('infinity') and preference > 0")
+        capped = (F.col("_scale") * F.col("preference") >= most) & (F.col("_scale") > 0)
+        sums = joined.groupBy(F.col("_named").alias("_own")).agg(
+            F.sum(F.when(capped, F.col("size") * most).otherwise(0.0)).alias("_certain"),
+            F.sum(F.when(~capped, F.col("size") * F.col("preference")).otherwise(0.0)).alias("_open"),
+        )
+        scale = F.when(F.col("_open") > 0, (F.col("target") - F.col("_certain")) / F.col("_open"))
+        new = stored(
+            sources.join(sums, _same("_named", "_own"), "left")
+            .withColumns({"_before": F.col("_scale"), "_scale": F.coalesce(F.greatest(scale, "_scale"), "_scale")})
+            .drop("_own", "_certain", "_open"),
+            "source-scales",
+        )
+        sources = new.drop("_before")
+        if new.filter("_scale > _before * (1 + 1e-9)").isEmpty():
+            return sources
+
+
+def _same(one: str, two: str) -> Column:
+    return F.col(one).eqNullSafe(F.col(two))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -46,6 +78,7 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     text_col: str = "text",
+    preference: Column | None = None,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to every row of ``docs``.
 
@@ -53,52 +86,61 @@ def mix_sources(
     source without one gets nothing. The targets share the words of all
     sources by weight, up to ``most`` times a source's size. ``copies`` is how
     often the mix takes a document, at most ``most`` rounded up; the words it
-    takes of a source miss the target by less than one document. Documents
-    without words are never sampled for a fraction. Repeated rows are taken or
-    left together. Existing columns of the four names are replaced.
+    takes of a source miss the target by less than one document. Within a source
+    the expected copies are in proportion to ``preference``, a number above 0, up
+    to ``most``; by default all are alike. Documents without words are never
+    taken. Repeated rows are taken or left together. Existing columns of the four
+    names are replaced.
     """
-    docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col(text_col)))
-    sizes = docs.groupBy(F.col(source_col).alias("_source")).agg(F.sum("size").alias("source_size"))
-    same = F.col("_source").eqNullSafe(F.col("_weighted"))
+    docs = docs.drop("size", "source_size", "target", "copies")
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) + 0.5) / float(1 << 53)
+    own = {
+        "size": word_count(F.col(text_col)),
+        "preference": F.lit(1.0) if preference is None else preference.cast("double"),
+        "_chance": chance,
+    }
+    # The texts are read here and for the result; all else works on a few numbers for each.
+    rows = stored(docs.select(F.col(source_col).alias("_source"), *(c.alias(n) for n, c in own.items())), "document-sizes")
     weights = weights.select(F.col("source").alias("_weighted"), F.col("weight").cast("double").alias("weight"))
-    sources = stored(sizes.join(weights, same, "left").drop("_weighted").fillna(0.0, ["weight"]), "source-sizes")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    sources = _targets(sources, most).withColumn("_whole", F.floor(rate)).withColumn("_part", rate - F.col("_whole"))
+    sizes = rows.groupBy(F.col("_source").alias("_named")).agg(F.sum("size").alias("source_size"))
+    sources = sizes.join(weights, _same("_named", "_weighted"), "left").drop("_weighted").fillna(0.0, ["weight"])
+    sources = _scales(rows, _targets(stored(sources, "source-sizes"), most).drop("weight"), most)
 
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) + 0.5) / float(1 << 53)
-    odds = (chance / (1 - chance)) / (F.col("_part") / (1 - F.col("_part")))
+    expected = F.when(F.col("size") > 0, F.least(F.lit(float(most)), F.col("_scale") * F.col("preference"))).otherwise(0.0)
+    part = F.col("_expected") - F.floor("_expected")
+    odds = (F.col("_chance") / (1 - F.col("_chance"))) / (part / (1 - part))
     # The order, squeezed between 0 and 1; documents up to about a half are in the sample.
-    place = F.when((F.col("_part") > 0) & (F.col("size") > 0), odds / (1 + odds))
-
-    def with_sources(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return rows.join(table.drop("weight"), F.col(source_col).eqNullSafe(F.col("_source")), "left")
+    place = F.when(part > 0, odds / (1 + odds))
 
     # The words of each slice of the order tell in which slice of a source the sample ends.
-    drawn = with_sources(docs.select(id_col, source_col, text_col, "size"), sources).select(
-        "_source", "size", place.alias("_place"), (F.col("_part") * F.col("source_size")).alias("_rest")
+    drawn = rows.join(sources, _same("_source", "_named")).withColumn("_expected", expected).select(
+        "_source", "size", place.alias("_place"), (part * F.col("size")).alias("_rest")
     ).filter("_place is not null")
+    rest = drawn.groupBy(F.col("_source").alias("_of")).agg(F.sum("_rest").alias("_rest"))
     in_slice = F.floor(F.col("_place") * _SLICES)
     upto = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     last = (
-        drawn.groupBy("_source", "_rest", in_slice.alias("_slice"))
+        drawn.groupBy("_source", in_slice.alias("_slice"))
         .agg(F.sum("size").alias("_words"))
         .withColumn("_before", F.coalesce(F.sum("_words").over(upto), F.lit(0)))
+        .join(rest, _same("_source", "_of"))
         .filter("_before < _rest and _before + _words >= _rest")
-        .select(F.col("_source").alias("_own"), "_slice", "_before")
+        .select(F.col("_source").alias("_own"), "_slice", "_before", F.col("_rest").alias("_upto"))
     )
     # Only that slice is ordered document by document.
     order = Window.partitionBy("_source").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (
-        drawn.join(last, F.col("_source").eqNullSafe(F.col("_own")) & (in_slice == F.col("_slice")))
+        drawn.join(last, _same("_source", "_own") & (in_slice == F.col("_slice")))
         .withColumn("_middle", F.col("_before") + F.sum("size").over(order) - F.col("size") / 2)
         .groupBy("_own", "_slice")
-        .agg(F.max(F.when(F.col("_middle") <= F.col("_rest"), F.col("_place"))).alias("_end"))
+        .agg(F.max(F.when(F.col("_middle") <= F.col("_upto"), F.col("_place"))).alias("_end"))
         .select("_own", F.coalesce("_end", F.col("_slice") / _SLICES).alias("_end"))
     )
-    sources = stored(sources.join(ends, F.col("_source").eqNullSafe(F.col("_own")), "left").drop("_own"), "source-samples")
+    sources = stored(sources.join(ends, _same("_named", "_own"), "left").drop("_own"), "source-samples")
     sampled = F.coalesce(place <= F.coalesce("_end", F.lit(1.0)), F.lit(False)).cast("bigint")
-    return with_sources(docs, sources).select(
-        *docs.columns, "source_size", "target", (F.col("_whole") + sampled).cast("bigint").alias("copies")
+    whole = docs.select(F.struct("*").alias("_doc"), F.col(source_col).alias("_source"), *(c.alias(n) for n, c in own.items()))
+    return whole.join(sources, _same("_source", "_named"), "left").withColumn("_expected", expected).select(
+        "_doc.*", "size", "source_size", "target", (F.floor("_expected") + sampled).cast("bigint").alias("copies")
     )
 
 
@@ -111,8 +153,12 @@ def repeating_weights(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), sou
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Mix all ``documents`` to weights 1, 2, 3 in turn, and say how many words of each are taken."""
+    """Mix all ``documents`` to weights 1, 2, 3 in turn, and say how many words of each are taken.
+
+    Longer documents are preferred, by the logarithm of their length.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(docs, repeating_weights(docs)).select(
+    longer = F.log1p(F.coalesce(F.length("text"), F.lit(0))) + 1
+    return mix_sources(docs, repeating_weights(docs), preference=longer).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
