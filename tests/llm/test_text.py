@@ -29,9 +29,11 @@ def test_tokens_equal_those_of_the_library(spark, ranks):
     rng, parts = random.Random(5), [" ", "  ", "\n", "a", "the,", "\t", "'s", "1", "é", " ", "²", "日本", "🙂"]
     texts = ["", None, "a" * 3000, *("".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(3000))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks).collect():
-        assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode_ordinary(row.text or "")
-        assert bytes(row.decoded) == (row.text or "").encode()
+    in_turn = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
+    for tokens in (in_turn, byte_bpe.encode_and_decode(docs.withColumn("decoded", F.lit(1)), ranks)):
+        for row in tokens.collect():
+            assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode_ordinary(row.text or "")
+            assert bytes(row.decoded) == (row.text or "").encode()
 
 
 def test_edits_mend_only_what_changed(ranks):

@@ -19,9 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tradejot.llm.text_hash import small_batches
+from tradejot.llm.workers import tidy
 
 #: How the texts are split before encoding; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -227,11 +232,35 @@ def decode_tokens(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "toke
     return docs.withColumn("decoded", decode(ids_col))
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", split: str = SPLIT) -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as the two functions above do, in one pass.
+
+    So a worker holds one vocabulary for both, and the results of a few hundred texts at a time.
+    """
+    docs = docs.drop("token_ids", "decoded")
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+    schema = T.StructType([*docs.schema, *T.StructType.fromDDL("token_ids binary, decoded binary")])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = TextEncoder(own["ranks"], split)
+            own["tokens"] = {rank: data for data, rank in own["ranks"].items()}
+        encode, token = own["encoder"].encode, own["tokens"].__getitem__
+        for batch in small_batches(batches):
+            ids = [encode(text.as_py() or "") for text in batch[text_col]]
+            decoded = [b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in ids]
+            columns = [*batch.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return docs.mapInArrow(tidy(rows), schema)
+
+
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts and SHA-256 digests of ids and decoded bytes of every document."""
     ranks = multilingual_ranks()
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return decode_tokens(encode_texts(docs, ranks).drop("text"), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

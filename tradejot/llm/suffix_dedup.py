@@ -20,7 +20,6 @@ one repeated string in a task.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +30,7 @@ from pyspark.sql import types as T
 
 from tradejot.llm.tables import stored
 from tradejot.llm.text_hash import Prefixes, mix, small_batches, texts
+from tradejot.llm.workers import tidy
 
 _BLOCK = 1 << 20
 _WIDTH = 256  # a stretch is stored as first window * _WIDTH + number of windows
@@ -79,7 +79,7 @@ def _anchor_rows(window: int, anchor: int):
                 ["id", "ver", "anchor", "stretch", "place"],
             )
 
-    return rows
+    return tidy(rows)
 
 
 def _window_rows(window: int):
@@ -104,7 +104,7 @@ def _window_rows(window: int):
                 ["id", "ver", "hash", "start"],
             )
 
-    return rows
+    return tidy(rows)
 
 
 def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +135,7 @@ def _cut(text_col: str, window: int):
                 [batch["doc"], pa.array(spans, pa.list_(span)), pa.array(kept, pa.binary())], ["doc", "spans", "kept"]
             )
 
-    return rows
+    return tidy(rows)
 
 
 def remove_repeats(
