@@ -6,10 +6,11 @@ Parquet to the session's shared checkpoint folder and reads it back.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradejot.llm.byte_bpe import decode_tokens, encode_texts, multilingual_ranks
+from tradejot.llm.byte_bpe import encode_and_decode, multilingual_ranks
 from tradejot.llm.jaccard_join import similar_groups
 from tradejot.llm.language_id import identify_language, train_network
 from tradejot.llm.source_mix import mix_sources, repeating_weights
@@ -39,9 +40,14 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut strings of 200 bytes that the corpus repeats; drop texts of which nothing is left."""
-    text = F.try_validate_utf8(F.make_valid_utf8(F.col("kept").cast("string")))
-    text = F.regexp_replace(text, "�", "")
-    cut = remove_repeats(docs).withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text")))
+
+
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array((x.as_py().decode("utf-8", "ignore") for x in kept), pa.string())
+
+    text = F.when(F.size("spans") > 0, whole_characters("kept")).otherwise(F.col("text"))
+    cut = remove_repeats(docs).withColumn("text", text)
     return cut.filter(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
@@ -53,8 +59,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Encode the texts as token ids; ``exact`` tells that they decode to the same bytes."""
-    ranks = multilingual_ranks()
-    tokens = decode_tokens(encode_texts(docs, ranks), ranks)
+    tokens = encode_and_decode(docs, multilingual_ranks())
     return tokens.withColumn("exact", F.col("decoded") == F.col("text").cast("binary")).drop("decoded", "text")
 
 
