@@ -64,7 +64,7 @@ def test_groups_near_copies(spark, monkeypatch, common, block, percent, words):
     monkeypatch.setattr(jaccard_join, "_BLOCK", block)
     rng = random.Random(1)
     vocabulary = [f"w{i}" for i in range(400)]
-    bases = [[rng.choice(vocabulary) for _ in range(rng.choice([5, 12, 30, 90, 200]))] for _ in range(8)]
+    bases = [[rng.choice(vocabulary) for _ in range(rng.choice([5, 12, 30, 90, 200, 1500]))] for _ in range(8)]
     shared = [rng.choice(vocabulary) for _ in range(40)]
     rows = []
     for i in range(250):

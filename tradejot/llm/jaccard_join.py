@@ -12,7 +12,8 @@ pair of texts is compared without cause:
    narrow hash ranges, for which prefixes are extended, since one missing
    shingle can spoil all pairs of a range.
 3. Sets that share an index entry are candidates if counts of their shingles
-   in 64 hash ranges allow the similarity. Each entry yields at most one link
+   in hash ranges allow the similarity. Large sets have more ranges, since full
+   ranges look alike in unrelated sets. Each entry yields at most one link
    per set, a spanning forest of its candidates, never all pairs.
 4. Candidate groups are small and hold every similar pair. The whole sets meet
    in one, and the similarity is computed exactly.
@@ -30,10 +31,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradejot.llm.tables import connected_components, stored
+from tradejot.llm.tables import briefly_stored, connected_components, stored
 from tradejot.llm.text_hash import mix, shingle_set, small_batches, texts
+from tradejot.llm.workers import tidy
 
-_RANGES = 64
+_RANGES = (64, 512, 4096)  # of sets up to 1,024 shingles, up to 8,192, and of larger ones
 _COMMON = 256  # prefixes that hold a shingle, from which on it is indexed in pairs
 _BLOCK = 1024  # sets of one index entry or candidate group that meet in a task
 _SMALL = 64  # sets under this size have every shingle indexed alone
@@ -66,6 +68,36 @@ def _prefix(hashes: np.ndarray, percent: int) -> int:
     return min(need, len(hashes))
 
 
+def _counts(hashes: np.ndarray) -> bytes:
+    """How many hashes fall in each range, 255 at most."""
+    ranges = _RANGES[(len(hashes) > 1024) + (len(hashes) > 8192)]
+    found = np.bincount((hashes & np.uint64(ranges - 1)).astype(np.int64), minlength=ranges)
+    return np.minimum(found, 255).astype(np.uint8).tobytes()
+
+
+class _Counts:
+    """Counts of many sets; two sets are compared by as many ranges as both have."""
+
+    def __init__(self, counts: list[bytes]):
+        own = [np.frombuffer(x, np.uint8) for x in counts]
+        self.levels = []
+        for ranges in _RANGES:
+            has = np.array([len(x) >= ranges for x in own], bool)
+            # Ranges are low bits of the hashes, so those of a finer division fold into a coarser one.
+            folded = [x.reshape(-1, ranges).sum(0, dtype=np.int32) for x, yes in zip(own, has) if yes]
+            self.levels.append((has, np.cumsum(has) - 1, np.stack(folded) if folded else None))
+
+    def allow(self, one: np.ndarray, two: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Whether the sets may differ in no more than ``most`` shingles."""
+        hit = np.ones(len(one), bool)
+        for has, row, counts in self.levels:
+            open_ = np.flatnonzero(hit & has[one] & has[two])
+            for at in range(0, len(open_), 1 << 12):
+                part = open_[at : at + (1 << 12)]
+                hit[part] = np.abs(counts[row[one[part]]] - counts[row[two[part]]]).sum(1) <= most[part]
+        return hit
+
+
 def _digests(words: int, percent: int):
     """(id, ver, size, two hashes of the set, its prefix, its counts by hash range) of each text."""
 
@@ -73,7 +105,6 @@ def _digests(words: int, percent: int):
         for batch in small_batches(batches):
             sets = [shingle_set(text, words) for text in texts(batch["text"])]
             marks = [(mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) for s in sets]
-            counts = [np.bincount((s & np.uint64(_RANGES - 1)).astype(np.int64), minlength=_RANGES) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
@@ -81,12 +112,12 @@ def _digests(words: int, percent: int):
                     pa.array([len(s) for s in sets], pa.int64()),
                     *(pa.array(np.array([m[k] for m in marks], np.uint64).view(np.int64)) for k in (0, 1)),
                     pa.array([s[: _prefix(s, percent)].view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                    pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts], pa.binary()),
+                    pa.array([_counts(s) for s in sets], pa.binary()),
                 ],
                 ["id", "ver", "size", "mark", "mark2", "prefix", "counts"],
             )
 
-    return rows
+    return tidy(rows)
 
 
 def _entries(percent: int):
@@ -115,19 +146,19 @@ def _entries(percent: int):
             entry = np.concatenate(found) if found else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(entry.view(np.int64)), batch["id"].take(row)], ["entry", "id"])
 
-    return rows
+    return tidy(rows)
+
 
+def _blocks(count: Column) -> Column:
+    """The blocks in which the set ``id`` meets the others of a key that so many sets have.
 
-def _dealt(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``block``: all 0 for small keys; rows of large keys meet block by block."""
-    large = rows.groupBy(key).count().filter(F.col("count") > _BLOCK)
-    n = F.ceil(F.col("count") / _BLOCK).cast("int")
-    own, other = F.pmod(F.xxhash64("id"), n).cast("int"), F.explode(F.sequence(F.lit(0), n - 1))
-    rows = rows.join(large.hint("shuffle_hash"), key, "left")
-    small = rows.filter("count is null").withColumn("block", F.lit(0).cast("bigint"))
-    split = rows.filter("count is not null").withColumns({"_own": own, "_other": other})
-    pair = F.least("_own", "_other").cast("bigint") * (1 << 31) + F.greatest("_own", "_other")
-    return small.drop("count").unionByName(split.withColumn("block", pair).drop("count", "_own", "_other"))
+    All sets of a small key meet in block 0. Those of a large key are dealt out
+    to parts, and every two parts meet in a block.
+    """
+    parts = F.ceil(count / _BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), parts).cast("int")
+    pair = lambda other: F.least(own, other).cast("bigint") * (1 << 31) + F.greatest(own, other)
+    return F.transform(F.sequence(F.lit(0), parts - 1), pair)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -183,14 +214,14 @@ def _links(keys: list[str], percent: int, exact: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, end in _whole_groups(batches, keys):
             size = table["size"].to_numpy()
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, _RANGES).astype(np.int16)
+            counts = _Counts(table["counts"].to_pylist())
             sets = list(texts(table["shingles"])) if exact else []
 
             def similar(one: np.ndarray, two: np.ndarray) -> np.ndarray:
                 # Sets of a and b shingles may differ in (a + b) * (100 - p) / (100 + p) of them.
                 most = (size[one] + size[two]) * (100 - percent) // (100 + percent)
                 hit = np.abs(size[one] - size[two]) <= most
-                hit[hit] = np.abs(counts[one[hit]] - counts[two[hit]]).sum(1) <= most[hit]
+                hit[hit] = counts.allow(one[hit], two[hit], most[hit])
                 if exact:
                     for i in np.flatnonzero(hit).tolist():
                         a, b = sets[one[i]].view(np.uint64), sets[two[i]].view(np.uint64)
@@ -203,21 +234,24 @@ def _links(keys: list[str], percent: int, exact: bool):
             ids = table["id"].to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[label[own]])], ["a", "b"])
 
-    return rows
+    return tidy(rows)
 
 
 def _shingles(words: int):
-    """The whole shingle set of each text, as bytes."""
+    """The whole shingle set of each text, as bytes; once in a task if rows are repeated."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in small_batches(batches):
+            ids = batch["id"].to_pylist()
+            batch = batch.filter(pa.array([i not in seen and not seen.add(i) for i in ids], pa.bool_()))
             sets = pa.array([shingle_set(text, words).tobytes() for text in texts(batch["text"])], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("component", "id", "size", "counts")), sets],
-                ["component", "id", "size", "counts", "shingles"],
+                [*(batch[c] for c in ("component", "id", "size", "counts", "blocks")), sets],
+                ["component", "id", "size", "counts", "blocks", "shingles"],
             )
 
-    return rows
+    return tidy(rows)
 
 
 def similar_groups(
@@ -237,55 +271,58 @@ def similar_groups(
         raise ValueError("percent must lie between 50 and 100")
     text = F.col(text_col).cast("string")
     keyed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("ver"), text.alias("text"))
-    all_sets = stored(
-        keyed.mapInArrow(
-            _digests(words, percent),
-            "id bigint, ver bigint, size bigint, mark bigint, mark2 bigint, prefix array<bigint>, counts binary",
-        ),
-        "shingle-sets",
-    )
-    marks = ["size", "mark", "mark2"]
-    known = all_sets.filter("size > 0 and id is not null")
-    # Every distinct set gets a key of its own, and one text stands for it.
-    distinct = stored(
-        known.groupBy(*marks).agg(F.min(F.struct("id", "ver")).alias("first")).select("*", F.monotonically_increasing_id().alias("set")),
-        "distinct-sets",
+    marks, standing = ["size", "mark", "mark2"], ["size", "mark", "mark2", "id", "ver"]
+    digests = keyed.mapInArrow(
+        _digests(words, percent), "id bigint, ver bigint, size bigint, mark bigint, mark2 bigint, prefix array<bigint>, counts binary"
     )
-    standing = [*marks, "id", "ver"]
-    # Sets of this size or more can differ and still be similar.
-    varied = -(-percent // max(100 - percent, 1))
-    sets = stored(
-        all_sets.filter(F.col("size") >= varied)
-        .join(distinct.select("set", *marks, "first.*"), standing)
-        .dropDuplicates(standing)
-        .select(F.col("set").alias("id"), F.struct("id", "ver").alias("text_of"), "size", "prefix", "counts"),
-        "indexed-sets",
-    )
-
-    shingle = sets.select("id", "size", F.explode("prefix").alias("shingle"))
-    held = shingle.groupBy("shingle").count().filter("count > 1")
-    common: Column = F.col("count") > _COMMON
-    indexed = (
-        shingle.join(held.hint("shuffle_hash"), "shingle")
-        .groupBy("id", "size")
-        .agg(
-            F.collect_list(F.when(~common, F.col("shingle"))).alias("rare"),
-            F.collect_list(F.when(common, F.col("shingle"))).alias("common"),
+    with briefly_stored(digests, "shingle-sets") as described:
+        all_sets = stored(described.select(*standing), "set-marks")
+        known = all_sets.filter("size > 0 and id is not null")
+        # Every distinct set gets a key of its own, and one text stands for it.
+        distinct = stored(
+            known.groupBy(*marks).agg(F.min(F.struct("id", "ver")).alias("first")).select("*", F.monotonically_increasing_id().alias("set")),
+            "distinct-sets",
         )
-    )
-    entries = stored(indexed.mapInArrow(_entries(percent), "entry bigint, id bigint").distinct(), "index-entries")
-    shared = entries.groupBy("entry").count().filter("count > 1").select("entry")
-    candidates = entries.join(shared.hint("shuffle_hash"), "entry").join(
-        sets.select("id", "size", "counts").hint("shuffle_hash"), "id"
+        # Sets of this size or more can differ and still be similar.
+        varied = -(-percent // max(100 - percent, 1))
+        indexed_sets = (
+            described.filter(F.col("size") >= varied)
+            .join(distinct.select("set", *marks, "first.*"), standing)
+            .dropDuplicates(standing)
+            .select(F.col("set").alias("id"), F.struct("id", "ver").alias("text_of"), "size", "prefix", "counts")
+        )
+        sets = stored(indexed_sets.drop("prefix"), "indexed-sets")
+        shingle = indexed_sets.select("id", "size", F.explode("prefix").alias("shingle"))
+        held = shingle.groupBy("shingle").count().filter("count > 1")
+        common: Column = F.col("count") > _COMMON
+        indexed = (
+            shingle.join(held.hint("shuffle_hash"), "shingle")
+            .groupBy("id", "size")
+            .agg(
+                F.collect_list(F.when(~common, F.col("shingle"))).alias("rare"),
+                F.collect_list(F.when(common, F.col("shingle"))).alias("common"),
+            )
+        )
+        entries = stored(indexed.mapInArrow(_entries(percent), "entry bigint, id bigint").distinct(), "index-entries")
+
+    shared = entries.groupBy("entry").count().filter("count > 1")
+    candidates = (
+        entries.join(shared.hint("shuffle_hash"), "entry")
+        .select("entry", "id", F.explode(_blocks(F.col("count"))).alias("block"))
+        .join(sets.select("id", "size", "counts").hint("shuffle_hash"), "id")
     )
     maybe = connected_components(_linked(candidates, "entry", percent, exact=False))
 
-    texts_of = sets.join(maybe.hint("shuffle_hash"), "id").select("text_of.ver", F.col("text_of.id").alias("_text"), "id", "component", "size", "counts")
+    groups = maybe.join(maybe.groupBy("component").count(), "component").withColumn("blocks", _blocks(F.col("count")))
+    texts_of = sets.join(groups.hint("shuffle_hash"), "id").select(
+        F.col("text_of.id").alias("_text"), "text_of.ver", "id", "component", "size", "counts", "blocks"
+    )
     whole = (
         keyed.withColumnRenamed("id", "_text")
         .join(texts_of.hint("shuffle_hash"), ["_text", "ver"])
-        .dropDuplicates(["_text", "ver"])
-        .mapInArrow(_shingles(words), "component bigint, id bigint, size bigint, counts binary, shingles binary")
+        .mapInArrow(_shingles(words), "component bigint, id bigint, size bigint, counts binary, blocks array<bigint>, shingles binary")
+        .withColumn("block", F.explode("blocks"))
+        .drop("blocks")
     )
     links = _linked(whole, "component", percent, exact=True).unionByName(_same_document(known, distinct, marks))
     linked = connected_components(links).withColumnRenamed("id", "set")
@@ -306,8 +343,7 @@ def _same_document(known: DataFrame, distinct: DataFrame, marks: list[str]) -> D
 def _linked(rows: DataFrame, key: str, percent: int, exact: bool) -> DataFrame:
     keys = [key, "block"]
     return (
-        _dealt(rows, key)
-        .repartition(*keys)
+        rows.repartition(*keys)
         .sortWithinPartitions(*keys, "size", "id")
         .mapInArrow(_links(keys, percent, exact), "a bigint, b bigint")
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stored``, for a large table that is only needed inside the ``with`` block; its files are removed after it."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of ``edges(a, b)`` with the smallest vertex it reaches.
 
