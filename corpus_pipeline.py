@@ -18,8 +18,21 @@ from tradejot.llm.suffix_dedup import remove_repeats
 from tradejot.llm.tables import stored
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a thousand at a time, not ten thousand as Spark does by default.
+
+    Both sides keep buffers as large as the largest batch they ever saw.
+    """
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop texts without a recognisable language, and name the language of the rest."""
+    _in_small_batches(spark)
     found = identify_language(F.col("text"), train_network(docs))
     named = docs.withColumn("_found", found).filter("_found.lang <> 'und'")
     return named.withColumn("lang", F.col("_found.lang")).select(docs.columns)
@@ -31,6 +44,7 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     Rows are told apart by their place in the files that ``docs`` is read from,
     since ids may be null or repeated.
     """
+    _in_small_batches(spark)
     rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     groups = similar_groups(rows, words=5, percent=80, id_col="_row").withColumnRenamed("id", "_row")
     smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
@@ -40,7 +54,7 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut strings of 200 bytes that the corpus repeats; drop texts of which nothing is left."""
-
+    _in_small_batches(spark)
 
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
@@ -59,6 +73,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Encode the texts as token ids; ``exact`` tells that they decode to the same bytes."""
+    _in_small_batches(spark)
     tokens = encode_and_decode(docs, multilingual_ranks())
     return tokens.withColumn("exact", F.col("decoded") == F.col("text").cast("binary")).drop("decoded", "text")
 
