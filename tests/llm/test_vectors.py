@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tradejot.llm import sorted_lists
 from tradejot.llm.one_bit_search import nearest
 from tradejot.llm.sorted_lists import top_products
 
@@ -54,3 +55,28 @@ def test_few_or_no_vectors(spark):
     for search in (nearest, top_products):
         assert search(table, F.col("vec_id") % 50 == 0).count() == 2
         assert search(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_queries_read_sorted_lists_together_and_stop_early(monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    whole, ids, asked = np.floor(256 * vectors), np.arange(4000), np.arange(0, 4000, 50)
+    exact, unread, bounds = whole[asked] @ whole.T, [], sorted_lists._bounds
+
+    def watched(queries, rows, lists, left):
+        low, high = bounds(queries, rows, lists, left)
+        if len(queries) == len(asked):
+            assert (low <= exact + 1).all() and (exact <= high + 1).all()
+        unread.append(left)
+        return low, high
+
+    monkeypatch.setattr(sorted_lists, "_bounds", watched)
+    least = np.full(len(asked), -np.inf)
+    query, at, score = sorted_lists._search(vectors[asked], asked, vectors, ids, least, k=5, scale=256.0)
+    assert len(unread) <= 3 and min(unread) > 0
+    assert len(query) < exact.size / 30
+    assert (score == exact[query, at]).all()
+    for i, own in enumerate(asked):
+        best = sorted(zip(-score[query == i], at[query == i]))[:5]
+        assert [(own, k + 1, int(row)) for k, (_, row) in enumerate(best)] == _best(exact[i], ids, own)

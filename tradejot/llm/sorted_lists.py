@@ -5,6 +5,9 @@ lists from the end that suits its sign, a stretch at a time. What it has read
 of a vector, and the values at which the lists stand, bound the vector's score
 from below and above. Reading stops once the vectors outside a small set cannot
 qualify; the scores of that set are then resolved.
+
+All queries of a block read together: what is read by value is the same for all
+that read a list from one end, so the bounds of a stretch are two matrix products.
 """
 
 from __future__ import annotations
@@ -18,43 +21,54 @@ from pyspark.sql import functions as F
 from tradejot.llm.vector_blocks import best_matches, usable
 
 
-def _candidates(query: np.ndarray, lists: np.ndarray, values: np.ndarray, least: float, k: int) -> np.ndarray:
-    """Rows that may be among the ``k`` best. ``lists[i]`` are the rows by rising value of component i."""
-    size, count = lists.shape
-    worth = np.where(query[:, None] < 0, values, values[:, ::-1]) * query[:, None]  # falling along each list
-    order = np.where(query[:, None] < 0, lists, lists[:, ::-1])
-    component = np.broadcast_to(np.arange(size)[:, None], order.shape)
-    known, seen = np.zeros(count), np.zeros((count, size), np.float32)
-    read, rows = 0, np.arange(count)
-    while read < count:
-        upto = min(count, max(2 * read, count // 8, k))
-        part = order[:, read:upto].ravel()
-        known += np.bincount(part, worth[:, read:upto].ravel(), count)
-        seen[part, component[:, read:upto].ravel()] = 1
-        read = upto
-        if read == count:
-            low = high = known
-        else:
-            # A component not read yet lies between the list's last value and the one it stands at.
-            bounds = np.stack([worth[:, -1], worth[:, read - 1]], 1)
-            low, high = (known[:, None] + bounds.sum(0) - seen @ bounds).T
-        enough = max(least, np.partition(low, -k)[-k]) if count > k else least
-        rows = np.flatnonzero(high >= enough - 1e-6 * (1 + abs(enough)) if np.isfinite(enough) else high == high)
-        if len(rows) <= 8 * k:
+def _bounds(queries: np.ndarray, vectors: np.ndarray, lists: np.ndarray, unread: int) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest possible scores when all but the last ``unread`` places of each list are read.
+
+    ``queries`` hold the positive components, which read downwards, then the negative ones, which read upwards.
+    """
+    down, up = lists[unread], lists[-1 - unread]
+    # A component not read yet lies between the value at which its list stands and the list's last one.
+    high = np.hstack([np.maximum(vectors, down), np.minimum(vectors, up)])
+    low = np.hstack([np.where(vectors >= down, vectors, lists[0]), np.where(vectors <= up, vectors, lists[-1])])
+    return queries @ low.T, queries @ high.T
+
+
+def _candidates(queries: np.ndarray, vectors: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query with the rows that may be among its ``k`` best."""
+    queries, vectors = queries.astype(np.float32), vectors.astype(np.float32)
+    count, size = vectors.shape
+    lists = np.sort(vectors, axis=0)
+    signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+    rounding = 8 * size * np.finfo(np.float32).eps * (np.abs(queries) @ np.abs(lists[[0, -1]]).max(0))
+    asking, found = np.arange(len(queries)), []
+    # A stretch costs the same however short it is, so the first one is long.
+    for unread in (count // 4, count // 8, count // 16, 0):
+        low, high = _bounds(signed[asking], vectors, lists, unread)
+        enough = least[asking]
+        if count > k:
+            enough = np.maximum(enough, np.partition(low, -k, axis=1)[:, -k])
+        near = ~(high < (enough - rounding[asking])[:, None])
+        settled = (near.sum(1) <= max(count // 32, 8 * k)) | (unread == 0)
+        query, row = np.nonzero(near[settled])
+        found.append((asking[settled][query], row))
+        asking = asking[~settled]
+        if not len(asking):
             break
-    return rows
+    query, row = map(np.concatenate, zip(*found, strict=True))
+    return query, row
 
 
 def _search(queries, query_ids, vectors, ids, least, *, k: int, scale: float):
     queries, vectors = np.floor(scale * queries), np.floor(scale * vectors)
-    lists = np.argsort(vectors, axis=0, kind="stable").T
-    values = np.take_along_axis(vectors.T, lists, 1)
-    found = [_candidates(q, lists, values, bound, k + 1) for q, bound in zip(queries, least, strict=True)]
-    query, at = np.repeat(np.arange(len(queries)), list(map(len, found))), np.concatenate(found)
+    query, at = _candidates(queries, vectors, least, k + 1)
     other = query_ids[query] != ids[at]
     query, at = query[other], at[other]
     whole, asked = vectors.astype(np.int64), queries.astype(np.int64)
-    return query, at, np.einsum("ij,ij->i", asked[query], whole[at])
+    score = np.empty(len(query), np.int64)
+    for i in range(0, len(query), 1 << 16):
+        part = slice(i, i + (1 << 16))
+        score[part] = np.einsum("ij,ij->i", asked[query[part]], whole[at[part]])
+    return query, at, score
 
 
 def top_products(
